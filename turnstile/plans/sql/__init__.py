@@ -26,5 +26,8 @@ def available() -> list[str]:
 def reference_sql(name: str, as_of="2026-09-15T00:00:00Z") -> str:
     """Full SQL of query ``name``: the season tables followed by its final SELECT."""
     tables = (_HERE / "season_tables.sql").read_text()
-    final = (_HERE / f"{name}.sql").read_text()
+    final = (_HERE / f"{name}.sql").read_text().strip()
+    if final[:4].upper() == "WITH":
+        # The query's own CTEs continue the shared WITH list.
+        final = "," + final[4:]
     return tables.replace("{as_of}", _as_of_literal(as_of)) + "\n" + final
