@@ -5,7 +5,7 @@ Used by the command line (``python -m turnstile``) and the test suite.
 
 from __future__ import annotations
 
-from turnstile.plans import builds, reports, views
+from turnstile.plans import builds, reports, store, views
 
 JOBS = {
     "team_roster": builds.team_roster,
@@ -55,3 +55,13 @@ JOBS.update(
         ]
     }
 )
+JOBS.update(
+    {
+        "tables_load": store.tables_load,
+        "full_refresh": store.full_refresh,
+        "incremental_games_load": store.incremental_games_load,
+        "reload_tables": store.reload_tables,
+        "games_upsert_latest": store.games_upsert_latest,
+        "flat_csv_export": store.flat_csv_export,
+    }
+)

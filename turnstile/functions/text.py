@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 _VISIBLE = r"(?U)\S"
 
 
-def join_notes(notes: Column) -> Column:
-    """Join the non-null headlines of a notes array with a newline.
+def join_notes(headlines: Column) -> Column:
+    """Join the non-null headlines (an array of strings) with a newline.
 
     Absent, empty or white-space-only notes give null; otherwise the text is
     kept untrimmed.
     """
-    joined = F.array_join(F.transform(notes, lambda n: n["headline"]), "\n")
+    joined = F.array_join(headlines, "\n")
     return F.when(joined.rlike(_VISIBLE), joined)
 
 

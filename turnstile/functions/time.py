@@ -12,16 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted ISO forms: minutes, optional seconds, optional fraction, an offset or Z.
-ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"
-
 # English weekday names in the order of dayofweek(): 1 = Sunday ... 7 = Saturday.
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO text with an offset -> TIMESTAMP; null when it does not parse."""
-    return F.try_to_timestamp(text, F.lit(ISO_INSTANT_PATTERN))
+    """ISO text with an offset (``Z`` or ``±hh:mm``) -> TIMESTAMP; null when it does not parse.
+
+    Seconds are optional: ``2026-07-05T18:05Z`` gets ``:00`` inserted, then the
+    built-in string-to-timestamp cast does the parsing (several times faster
+    than a pattern with optional sections).  Text without an offset is
+    rejected rather than read in the session zone.
+    """
+    with_seconds = F.when(F.substring(text, 17, 1) == F.lit(":"), text).otherwise(
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64))
+    )
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    return F.when(has_offset & (F.substring(text, 11, 1) == F.lit("T")), with_seconds.try_cast("timestamp"))
 
 
 def utc_wall_time(ts: Column) -> Column:

@@ -1,0 +1,23 @@
+"""Spread a narrow scan over the cluster.
+
+A landed file written as a single Parquet row group is read by one task, and
+every narrow step after the scan (parsing, unnesting, lookups) would run in
+that task too.  When a scan yields fewer splits than the cluster has cores,
+its rows are redistributed round-robin after the cheap filters.  A landing
+zone of many files already has enough splits and is left alone, so at scale
+this adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if ``scan`` (default ``df``) has fewer splits."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = (scan if scan is not None else df).rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    return df.repartition(cores)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions import integer_text, join_notes, local_iso, local_weekday, parse_instant
-from turnstile.operators import DataCheckError, assign_ids, fail_on_rows, join_small
+from turnstile.operators import DataCheckError, assign_ids, fail_on_rows, join_small, spread_if_narrow
 from turnstile.session import stage
 
 # A game counts as played once this long has passed since its start.
@@ -39,7 +39,7 @@ SHAPE_PROBLEMS = ["competitors_not_two", "no_match", "several_match", "missing_s
 PAYLOAD = [
     "game_dt",
     "short_name",
-    "notes",
+    "headlines",
     "venue_name",
     "attendance",
     "neutral_site",
@@ -63,12 +63,13 @@ def competitions(schedule_events: DataFrame) -> DataFrame:
     """One row per competition of each snapshot, with its 0-based position ``comp_pos``
     (and the snapshot's ``landing_pos`` when the scan carries it)."""
     carried = ["landing_pos"] if "landing_pos" in schedule_events.columns else []
+    start = F.col("start_dt") if "start_dt" in schedule_events.columns else parse_instant(F.col("event.date"))
     return schedule_events.select(
         *carried,
         "schedule_abbr",
         "fetched_at",
         integer_text(F.col("event.id")).alias("game_id"),
-        parse_instant(F.col("event.date")).alias("game_dt"),
+        start.alias("game_dt"),
         F.col("event.shortName").alias("short_name"),
         F.posexplode(F.col("event.competitions")).alias("comp_pos", "comp"),
     ).withColumn("comp_pos", F.col("comp_pos").cast("int"))
@@ -81,8 +82,9 @@ def settled_snapshots(schedule_events: DataFrame, team_abbrs: DataFrame | None,
         rows = rows.where(F.col("fetched_at") <= as_of_column(as_of))
     if team_abbrs is not None:
         rows = join_small(rows, team_abbrs.select(F.col("abbr").alias("schedule_abbr")), "schedule_abbr", "left_semi")
-    start = parse_instant(F.col("event.date"))
-    return rows.where(start + F.lit(SETTLE_BUFFER) <= F.col("fetched_at"))
+    rows = rows.withColumn("start_dt", parse_instant(F.col("event.date")))
+    settled = rows.where(F.col("start_dt") + F.lit(SETTLE_BUFFER) <= F.col("fetched_at"))
+    return spread_if_narrow(settled, schedule_events)
 
 
 def as_of_column(as_of) -> Column:
@@ -110,7 +112,7 @@ def candidates(settled: DataFrame) -> DataFrame:
         "comp_pos",
         "game_dt",
         "short_name",
-        join_notes(F.col("comp.notes")).alias("notes"),
+        F.col("comp.notes.headline").alias("headlines"),
         F.col("comp.venue.fullName").alias("venue_name"),
         F.col("comp.attendance").alias("attendance"),
         F.col("comp.neutralSite").alias("neutral_site"),
@@ -230,6 +232,7 @@ def game_rows(folded: DataFrame) -> DataFrame:
     picked = folded.where(F.col("pick").isNotNull() & F.col("game_id").isNotNull()).select(
         "game_id", "first_fetch", "pick.*"
     ).drop("o")
+    picked = picked.withColumn("notes", join_notes(F.col("headlines")))
     local = picked.withColumn("game_dt_local", local_iso(F.col("game_dt"), F.col("timezone"))).withColumn(
         "game_dt_dow", local_weekday(F.col("game_dt"), F.col("timezone"))
     )
