@@ -6,6 +6,7 @@ Used by the command line (``python -m turnstile``) and the test suite.
 from __future__ import annotations
 
 from turnstile.plans import builds, reports, store, views
+from turnstile.streaming import derived, ingest
 
 JOBS = {
     "team_roster": builds.team_roster,
@@ -65,3 +66,13 @@ JOBS.update(
         "flat_csv_export": store.flat_csv_export,
     }
 )
+JOBS.update(
+    {
+        "stream_games_ingest": ingest.stream_games_ingest,
+        "stream_venue_day_attendance": derived.stream_venue_day_attendance,
+        "stream_new_results_per_day": derived.stream_new_results_per_day,
+        "stream_team_standings": derived.stream_team_standings,
+        "stream_promotion_matches": derived.stream_promotion_matches,
+        "stream_snapshot_dedup": derived.stream_snapshot_dedup,
+    }
+)

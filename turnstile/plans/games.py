@@ -75,7 +75,9 @@ def competitions(schedule_events: DataFrame) -> DataFrame:
     ).withColumn("comp_pos", F.col("comp_pos").cast("int"))
 
 
-def settled_snapshots(schedule_events: DataFrame, team_abbrs: DataFrame | None, as_of=None) -> DataFrame:
+def settled_snapshots(
+    schedule_events: DataFrame, team_abbrs: DataFrame | None, as_of=None, spread: bool = True
+) -> DataFrame:
     """Snapshots of rostered schedules fetched at or before ``as_of`` and settled when fetched."""
     rows = schedule_events
     if as_of is not None:
@@ -84,7 +86,7 @@ def settled_snapshots(schedule_events: DataFrame, team_abbrs: DataFrame | None,
         rows = join_small(rows, team_abbrs.select(F.col("abbr").alias("schedule_abbr")), "schedule_abbr", "left_semi")
     rows = rows.withColumn("start_dt", parse_instant(F.col("event.date")))
     settled = rows.where(F.col("start_dt") + F.lit(SETTLE_BUFFER) <= F.col("fetched_at"))
-    return spread_if_narrow(settled, schedule_events)
+    return spread_if_narrow(settled, schedule_events) if spread else settled
 
 
 def as_of_column(as_of) -> Column:

@@ -50,8 +50,11 @@ def month_of(local_iso_text: Column) -> Column:
     return F.substring(local_iso_text, 1, 7)
 
 
-def sides(games: DataFrame) -> DataFrame:
-    """Each game from both sides: team_id, other_team_id, side, own_score, other_score, ..."""
+def sides(games: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each game from both sides: team_id, other_team_id, side, own_score, other_score, ...
+
+    ``carry`` names extra game columns to keep on both rows.
+    """
     home = F.struct(
         F.col("team_id").alias("side_team_id"),
         F.col("opponent_team_id").alias("other_team_id"),
@@ -67,7 +70,7 @@ def sides(games: DataFrame) -> DataFrame:
         F.col("score").alias("other_score"),
     )
     return games.select(
-        "game_id", "game_dt", "game_dt_local", "attendance", "canceled", F.inline(F.array(home, away))
+        "game_id", "game_dt", "game_dt_local", "attendance", "canceled", *carry, F.inline(F.array(home, away))
     ).withColumnRenamed("side_team_id", "team_id")
 
 

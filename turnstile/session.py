@@ -46,3 +46,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_with_tasks(module) -> None:
+    """Send ``module``'s functions to Python workers by value.
+
+    Pandas functions run on executors; pickling their module by value means
+    the executors need no copy of this package installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
