@@ -5,7 +5,7 @@ Used by the command line (``python -m turnstile``) and the test suite.
 
 from __future__ import annotations
 
-from turnstile.plans import builds, reports, store, views
+from turnstile.plans import audits, builds, reports, store, views
 from turnstile.streaming import derived, ingest
 
 JOBS = {
@@ -76,3 +76,20 @@ JOBS.update(
         "stream_snapshot_dedup": derived.stream_snapshot_dedup,
     }
 )
+JOBS.update(
+    {
+        name: getattr(audits, name)
+        for name in [
+            "hand_tables_validate",
+            "venue_lookup_audit",
+            "zone_coverage_audit",
+            "roster_coverage_audit",
+            "competitor_shape_audit",
+            "orphan_reference_audit",
+            "promotions_without_game",
+            "shared_park_tenants",
+            "venue_capacity_history",
+            "snapshot_revisions",
+        ]
+    }
+)

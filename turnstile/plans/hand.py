@@ -24,8 +24,10 @@ def date_text(text):
 
 
 def promotion_rows(promotions_text: DataFrame) -> DataFrame:
-    """Typed promotion rows in file order, before the key rule."""
+    """Typed promotion rows in file order, before the key rule (a ``row_number`` is carried)."""
+    carried = ["row_number"] if "row_number" in promotions_text.columns else []
     return promotions_text.select(
+        *carried,
         "file_order",
         integer_text(F.col("venue_id")).alias("venue_id"),
         blank_to_null(F.col("team_abbr")).alias("team_abbr"),
