@@ -5,7 +5,7 @@ Used by the command line (``python -m turnstile``) and the test suite.
 
 from __future__ import annotations
 
-from turnstile.plans import audits, builds, reports, store, views
+from turnstile.plans import audits, builds, estimates, graphs, models, reports, store, views
 from turnstile.streaming import derived, ingest
 
 JOBS = {
@@ -93,3 +93,15 @@ JOBS.update(
         ]
     }
 )
+JOBS.update(
+    {
+        "approx_attendance_quantiles": estimates.approx_attendance_quantiles,
+        "approx_distinct_games_per_venue": estimates.approx_distinct_games_per_venue,
+        "sampled_venue_mean_attendance": estimates.sampled_venue_mean_attendance,
+        "connected_schedules": graphs.connected_schedules,
+        "win_graph_rank": graphs.win_graph_rank,
+        "attendance_forecast": models.attendance_forecast,
+        "home_win_model": models.home_win_model,
+        "venue_clusters": models.venue_clusters,
+    }
+)
