@@ -71,12 +71,14 @@ CHANGELOG_SCHEMA = (
 ship_with_tasks(sys.modules[__name__])
 
 
-def schedule_stream(spark: SparkSession, landing: str) -> DataFrame:
+def schedule_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed schedule snapshots as a stream (a glob, so a single landed file also works)."""
     base = landing.rstrip("/")
+    reader = spark.readStream.schema(schemas.SCHEDULE_EVENTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        spark.readStream.schema(schemas.SCHEDULE_EVENTS)
-        .parquet(f"{base}/[s]chedule_events.parquet")
+        reader.parquet(f"{base}/[s]chedule_events.parquet")
         .withColumn("landing_pos", landing_position())
     )
 
@@ -150,7 +152,9 @@ def changelog_rows(changes: DataFrame) -> DataFrame:
     return gb.outcome_columns(local).select(*[c.split()[0] for c in CHANGELOG_SCHEMA.split(", ")])
 
 
-def ingest(spark: SparkSession, landing: str, root: str | None = None) -> str:
+def ingest(
+    spark: SparkSession, landing: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> str:
     """Run the ingest stream over all snapshots available now; returns the stream root.
 
     ``root`` holds ``changes`` (the changelog) and ``_checkpoints``; running
@@ -158,7 +162,7 @@ def ingest(spark: SparkSession, landing: str, root: str | None = None) -> str:
     """
     root = (root or new_scratch_path(spark, "stream")).rstrip("/")
     season = Season(spark, landing, None)
-    cands = candidate_stream(schedule_stream(spark, landing), season)
+    cands = candidate_stream(schedule_stream(spark, landing, max_files_per_trigger), season)
     buckets = shuffle_partitions(spark) * BUCKETS_PER_PARTITION
     bucket = F.pmod(F.xxhash64("game_id"), F.lit(buckets))
     changes = cands.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
