@@ -83,3 +83,44 @@ def test_models_score_every_test_game(spark, small):
     assert p.p_home_win.between(0, 1).all()
     clusters = models.venue_clusters_frame(games, season.venues).toPandas()
     assert isinstance(clusters, pd.DataFrame) and clusters.cluster.nunique() <= models.VENUE_CLUSTERS
+
+
+def test_bradley_terry_against_mm(spark):
+    # Made-up round robin: every pair meets three times with mixed results, one tie.
+    results = [
+        (1, 2, 3, 1), (2, 1, 2, 4), (1, 2, 0, 5),
+        (1, 3, 6, 2), (3, 1, 1, 0), (1, 3, 2, 2),
+        (2, 3, 4, 3), (3, 2, 5, 1), (2, 3, 2, 3),
+        (7, 8, 1, 0), (8, 7, 2, 1),
+    ]
+    games = spark.createDataFrame(results, "team_id long, opponent_team_id long, score int, opponent_score int").withColumn(
+        "canceled", F.lit(False)
+    )
+    got = {r.team_id: r.strength for r in graphs.bradley_terry_frame(games).collect()}
+    teams = [1, 2, 3]
+    w = {t: 0.0 for t in teams}
+    n = {}
+    for h, a, s, o in results[:9]:
+        c = 1.0 if s > o else 0.5 if s == o else 0.0
+        w[h] += c
+        w[a] += 1 - c
+        n[(h, a)] = n.get((h, a), 0) + 1
+        n[(a, h)] = n.get((a, h), 0) + 1
+    st = {t: 1.0 for t in teams}
+    for _ in range(20000):
+        st = {i: w[i] / sum(n.get((i, j), 0) / (st[i] + st[j]) for j in teams if j != i) for i in teams}
+        gm = np.exp(np.mean(np.log(list(st.values()))))
+        st = {i: v / gm for i, v in st.items()}
+    for t in teams:
+        assert abs(got[t] - st[t]) / st[t] < 1e-5
+    # 7 and 8 each won once: their strengths exist and are equal.
+    assert abs(got[7] - 1.0) < 1e-6 and abs(got[8] - 1.0) < 1e-6
+
+
+def test_bradley_terry_without_maximum_gives_null(spark):
+    # Made-up results where team 5 never loses to the rest of its component.
+    games = spark.createDataFrame(
+        [(5, 6, 3, 1), (6, 5, 0, 2), (6, 9, 2, 1), (9, 6, 3, 1)], "team_id long, opponent_team_id long, score int, opponent_score int"
+    ).withColumn("canceled", F.lit(False))
+    got = {r.team_id: r.strength for r in graphs.bradley_terry_frame(games).collect()}
+    assert got == {5: None, 6: None, 9: None}

@@ -100,6 +100,7 @@ JOBS.update(
         "sampled_venue_mean_attendance": estimates.sampled_venue_mean_attendance,
         "connected_schedules": graphs.connected_schedules,
         "win_graph_rank": graphs.win_graph_rank,
+        "bradley_terry_strength": graphs.bradley_terry_strength,
         "attendance_forecast": models.attendance_forecast,
         "home_win_model": models.home_win_model,
         "venue_clusters": models.venue_clusters,

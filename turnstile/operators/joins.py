@@ -25,8 +25,18 @@ def join_small(
     ``small`` is persisted and counted first; above the bound the join is left
     to the planner (sort-merge or shuffle-hash, with AQE skew splitting).
     """
-    if not small.storageLevel.useMemory and not small.storageLevel.useDisk:
-        small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.count()
+    n = checked_rows(small)
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
+
+
+def checked_rows(small: DataFrame) -> int:
+    """Row count of ``small``, persisted and counted once per DataFrame object."""
+    known = getattr(small, "_checked_rows", None)
+    if known is not None:
+        return known
+    if not small.storageLevel.useMemory and not small.storageLevel.useDisk:
+        small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = small.count()
+    small._checked_rows = n
+    return n

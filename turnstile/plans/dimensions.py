@@ -56,8 +56,8 @@ def rostered_team_docs(team_docs: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def teams_build(team_docs: DataFrame, roster: DataFrame) -> DataFrame:
-    """The teams table: one row per integer team id, the first document in load order winning."""
+def team_rows(team_docs: DataFrame, roster: DataFrame) -> DataFrame:
+    """Kept team rows (one per integer team id, first document in load order), not yet numbered."""
     docs = rostered_team_docs(team_docs, roster).select(
         "fetched_at",
         "doc_id",
@@ -68,8 +68,12 @@ def teams_build(team_docs: DataFrame, roster: DataFrame) -> DataFrame:
         F.col("team.location").alias("location"),
         integer_text(F.col("team.franchise.venue.id")).alias("venue_id"),
     ).where(F.col("team_id").isNotNull())
-    kept = first_per_key(docs, ["team_id"], DOC_ORDER)
-    return assign_ids(kept, DOC_ORDER).drop("fetched_at", "doc_id")
+    return first_per_key(docs, ["team_id"], DOC_ORDER)
+
+
+def teams_build(team_docs: DataFrame, roster: DataFrame) -> DataFrame:
+    """The teams table: one row per integer team id, the first document in load order winning."""
+    return assign_ids(team_rows(team_docs, roster), DOC_ORDER).drop("fetched_at", "doc_id")
 
 
 def _apply_overrides(records: DataFrame) -> DataFrame:
@@ -164,6 +168,7 @@ def venue_zone_lookup(venue_zones: DataFrame) -> DataFrame:
     spark = venue_zones.sparkSession
     last = last_per_key(zone_listings(venue_zones), ["venue_id"], ["file_order"])
     known = known_zones(spark).withColumn("zone_known", F.lit(True))
-    return join_small(last.select("venue_id", "timezone"), known, "timezone", "left").select(
+    # The zone catalogue is a fixed list of a few hundred names: bounded by construction.
+    return last.select("venue_id", "timezone").join(F.broadcast(known), "timezone", "left").select(
         "venue_id", "timezone", F.coalesce(F.col("zone_known"), F.lit(False)).alias("zone_known")
     )

@@ -1,4 +1,5 @@
-"""Graph analyses of the season: connected schedules and PageRank of wins.
+"""Graph analyses of the season: connected schedules, PageRank of wins and
+Bradley-Terry strengths.
 
 Both are iterative DataFrame jobs over an edge table: each round is a join of
 edges with the current node values and a grouped ``min`` or ``sum`` (partial
@@ -123,3 +124,124 @@ def win_graph_rank_frame(games: DataFrame) -> DataFrame:
 def win_graph_rank(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
     """PageRank of teams on the graph of wins (each loss points from loser to winner)."""
     return win_graph_rank_frame(Season(spark, landing, as_of).games)
+
+
+def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Nodes reachable from each root along directed ``src -> dst`` edges: (root, node)."""
+    reached = stage(roots.select("root", F.col("root").alias("node")).distinct(), "reach")
+    while True:
+        step = reached.join(edges, reached["node"] == edges["src"]).select("root", F.col("dst").alias("node"))
+        grown = stage(reached.unionByName(step).distinct(), "reach")
+        if grown.count() == reached.count():
+            return grown
+        reached = grown
+
+
+def bradley_terry_frame(games: DataFrame) -> DataFrame:
+    """Maximum-likelihood Bradley-Terry strengths, geometric mean 1 within each component.
+
+    Ties count half a win for each side.  Strengths maximise the likelihood
+    through a weighted logistic regression on the pair table (see
+    ``fit_logistic``).  The maximum exists within a component only if its "beat"
+    graph (i -> j when i took any credit from j) is strongly connected; other
+    components get null strengths.
+    """
+    g = played(games).where(F.col("team_id").isNotNull() & F.col("opponent_team_id").isNotNull())
+    credit_home = F.when(F.col("score") > F.col("opponent_score"), 1.0).when(
+        F.col("score") == F.col("opponent_score"), 0.5
+    ).otherwise(0.0)
+    directed = g.select(
+        F.col("team_id").alias("i"), F.col("opponent_team_id").alias("j"), credit_home.alias("w")
+    ).unionByName(
+        g.select(F.col("opponent_team_id").alias("i"), F.col("team_id").alias("j"), (1.0 - credit_home).alias("w"))
+    )
+    pairs = stage(directed.groupBy("i", "j").agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("w")), "bt-pairs")
+    teams = stage(
+        pairs.groupBy(F.col("i").alias("node")).agg(F.sum("w").alias("W"), F.sum("n").alias("n_games")), "bt-teams"
+    )
+    comps = connected_components(
+        pairs.select(F.col("i").alias("src"), F.col("j").alias("dst")), teams.select("node")
+    )
+    beat = pairs.where(F.col("w") > 0).select(F.col("i").alias("src"), F.col("j").alias("dst"))
+    roots = comps.select(F.col("component_id").alias("root")).distinct()
+    size = comps.groupBy(F.col("component_id").alias("root")).agg(F.count(F.lit(1)).alias("size"))
+    forward = reachable(beat, roots).groupBy("root").agg(F.count(F.lit(1)).alias("fwd"))
+    backward = reachable(beat.select(F.col("dst").alias("src"), F.col("src").alias("dst")), roots).groupBy("root").agg(
+        F.count(F.lit(1)).alias("bwd")
+    )
+    exists = size.join(forward, "root").join(backward, "root").select(
+        F.col("root").alias("component_id"), ((F.col("fwd") == F.col("size")) & (F.col("bwd") == F.col("size"))).alias("ok")
+    )
+    nodes = stage(
+        teams.join(comps, "node").join(exists, "component_id").select("node", "component_id", "ok", "W", "n_games"),
+        "bt-nodes",
+    )
+    fit_pairs = pairs.join(nodes.where("ok").select(F.col("node").alias("i")), "i")
+    if fit_pairs.limit(1).count() == 0:
+        fit = pairs.sparkSession.createDataFrame([], "team long, beta double")
+    else:
+        fit = fit_logistic(fit_pairs)
+    scale = fit.join(comps.withColumnRenamed("node", "team"), "team").groupBy("component_id").agg(
+        F.avg("beta").alias("mean_beta")
+    )
+    strength = fit.join(comps.withColumnRenamed("node", "team"), "team").join(scale, "component_id").select(
+        F.col("team").alias("node"), F.exp(F.col("beta") - F.col("mean_beta")).alias("s")
+    )
+    return nodes.join(strength, "node", "left").select(
+        F.col("node").alias("team_id"),
+        F.when(F.col("ok"), F.col("s")).alias("strength"),
+        F.col("n_games").cast("bigint").alias("n_games"),
+    )
+
+
+def fit_logistic(pairs: DataFrame) -> DataFrame:
+    """Log-strengths ``beta`` per ``team`` maximising the Bradley-Terry likelihood.
+
+    Each ordered pair (i, j) gives a row with label 1 weighted by i's credit
+    against j and a row with label 0 weighted by the rest; the logit is
+    a_i + b_j with one-hot blocks for i and j.  Both orientations of every
+    meeting are present, so the likelihood is symmetric under
+    (a, b) -> (-b, -a) and its maximum has b = -a up to a shift: the
+    Bradley-Terry maximum with beta = (a - b) / 2.  Fitted by L-BFGS without
+    regularisation or intercept.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+
+    rows = pairs.select("i", "j", F.lit(1.0).alias("label"), F.col("w").alias("weight")).unionByName(
+        pairs.select("i", "j", F.lit(0.0).alias("label"), (F.col("n") - F.col("w")).alias("weight"))
+    ).where(F.col("weight") > 0)
+    teams = pairs.select(F.col("i").alias("team")).distinct()
+    indexer = StringIndexer(inputCol="team_s", outputCol="ix", stringOrderType="alphabetAsc").fit(
+        teams.withColumn("team_s", F.col("team").cast("string"))
+    )
+    labels = indexer.labels
+    n = len(labels)
+    index = teams.withColumn("team_s", F.col("team").cast("string"))
+    index = indexer.transform(index).select("team", F.col("ix").cast("int").alias("ix"))
+    coded = rows.join(index.select(F.col("team").alias("i"), F.col("ix").alias("ix_i")), "i").join(
+        index.select(F.col("team").alias("j"), F.col("ix").alias("ix_j")), "j"
+    )
+    enc = OneHotEncoder(inputCols=["ix_i", "ix_j"], outputCols=["oh_i", "oh_j"], dropLast=False).fit(coded)
+    data = VectorAssembler(inputCols=["oh_i", "oh_j"], outputCol="features").transform(enc.transform(coded))
+    model = LogisticRegression(
+        featuresCol="features",
+        labelCol="label",
+        weightCol="weight",
+        fitIntercept=False,
+        regParam=0.0,
+        standardization=False,
+        maxIter=1000,
+        tol=1e-12,
+    ).fit(data)
+    coef = model.coefficients.toArray()
+    spark = pairs.sparkSession
+    betas = spark.createDataFrame(
+        [(int(labels[k]), float((coef[k] - coef[n + k]) / 2.0)) for k in range(n)], "team long, beta double"
+    )
+    return betas
+
+
+def bradley_terry_strength(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+    """Maximum-likelihood Bradley-Terry team strengths fitted to the season's results."""
+    return bradley_terry_frame(Season(spark, landing, as_of).games)

@@ -61,7 +61,8 @@ class Season:
 
     @cached_property
     def team_abbrs(self) -> DataFrame:
-        return _keep(self.teams.where("abbr is not null").select("abbr").distinct())
+        kept = dimensions.team_rows(self.team_docs, self.roster)
+        return _keep(kept.where("abbr is not null").select("abbr").distinct())
 
     @cached_property
     def venue_records(self) -> DataFrame:
