@@ -5,7 +5,7 @@ Used by the command line (``python -m turnstile``) and the test suite.
 
 from __future__ import annotations
 
-from turnstile.plans import audits, builds, estimates, graphs, models, reports, store, views
+from turnstile.plans import audits, builds, estimates, graphs, models, ratings, reports, store, views
 from turnstile.streaming import derived, ingest
 
 JOBS = {
@@ -101,6 +101,7 @@ JOBS.update(
         "connected_schedules": graphs.connected_schedules,
         "win_graph_rank": graphs.win_graph_rank,
         "bradley_terry_strength": graphs.bradley_terry_strength,
+        "elo_ratings": ratings.elo_ratings,
         "attendance_forecast": models.attendance_forecast,
         "home_win_model": models.home_win_model,
         "venue_clusters": models.venue_clusters,

@@ -1,0 +1,93 @@
+"""Elo ratings of every team, updated game by game in time order.
+
+Elo is sequential: a game's update needs both teams' ratings after all their
+earlier games, and one club that plays throughout the season chains almost
+every game to the one before.  The games are therefore range-partitioned by
+time into chunks of bounded size and staged; chunk after chunk, the chunk's
+games are co-grouped with the current ratings of just the teams they involve
+and played through in order inside one task, and the updated ratings are
+staged for the next chunk.  No task holds more than one chunk of games plus
+the ratings of its teams, and nothing but the chunk count reaches the driver.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from turnstile.plans.reports import played
+from turnstile.plans.season import SEASON_REPORT_AS_OF, Season
+from turnstile.session import ship_with_tasks, stage
+
+# Elo parameters: starting rating, update factor K and the logistic scale.
+START_RATING = 1500.0
+K_FACTOR = 20.0
+SCALE = 400.0
+# Games played through by one task per round.
+GAMES_PER_CHUNK = 1_000_000
+
+RATINGS_SCHEMA = "team_id long, rating double, n_games long"
+
+ship_with_tasks(sys.modules[__name__])
+
+
+def play_chunk(key, games: pd.DataFrame, ratings: pd.DataFrame) -> pd.DataFrame:
+    """Play one time-ordered chunk of games through the Elo update."""
+    rating = dict(zip(ratings["team_id"], ratings["rating"]))
+    count = dict(zip(ratings["team_id"], ratings["n_games"]))
+    games = games.sort_values(["game_dt", "game_id"], kind="mergesort")
+    for home, away, outcome in zip(games["team_id"], games["opponent_team_id"], games["outcome"]):
+        h = rating.get(home, START_RATING)
+        a = rating.get(away, START_RATING)
+        expected = 1.0 / (1.0 + 10.0 ** ((a - h) / SCALE))
+        delta = K_FACTOR * (outcome - expected)
+        rating[home] = h + delta
+        rating[away] = a - delta
+        count[home] = count.get(home, 0) + 1
+        count[away] = count.get(away, 0) + 1
+    touched = pd.unique(pd.concat([games["team_id"], games["opponent_team_id"]]))
+    return pd.DataFrame(
+        {
+            "team_id": touched.astype("int64"),
+            "rating": [rating[t] for t in touched],
+            "n_games": [count[t] for t in touched],
+        }
+    )
+
+
+def elo_frame(games: DataFrame) -> DataFrame:
+    spark = games.sparkSession
+    g = played(games).where(F.col("team_id").isNotNull() & F.col("opponent_team_id").isNotNull())
+    outcome = F.when(F.col("score") > F.col("opponent_score"), 1.0).when(
+        F.col("score") < F.col("opponent_score"), 0.0
+    ).otherwise(0.5)
+    g = g.select("game_dt", "game_id", "team_id", "opponent_team_id", outcome.alias("outcome"))
+    n = g.count()
+    chunks = max(1, math.ceil(n / GAMES_PER_CHUNK))
+    ordered = stage(
+        g.repartitionByRange(chunks, "game_dt", "game_id").withColumn("chunk", F.spark_partition_id()), "elo-games"
+    )
+    ratings = spark.createDataFrame([], RATINGS_SCHEMA)
+    for c in range(chunks):
+        chunk = ordered.where(F.col("chunk") == c).drop("chunk")
+        involved = chunk.select(F.col("team_id").alias("t")).unionByName(
+            chunk.select(F.col("opponent_team_id").alias("t"))
+        ).distinct()
+        current = ratings.join(involved, ratings["team_id"] == involved["t"], "left_semi")
+        updated = (
+            chunk.withColumn("key", F.lit(c))
+            .groupBy("key")
+            .cogroup(current.withColumn("key", F.lit(c)).groupBy("key"))
+            .applyInPandas(play_chunk, RATINGS_SCHEMA)
+        )
+        ratings = stage(ratings.join(updated, "team_id", "left_anti").unionByName(updated), "elo-ratings")
+    return ratings
+
+
+def elo_ratings(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+    """Elo rating of every team after the season (start 1500, K = 20, no home advantage)."""
+    return elo_frame(Season(spark, landing, as_of).games)
