@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions import integer_text, join_notes, local_iso, local_weekday, parse_instant
-from turnstile.operators import DataCheckError, assign_ids, fail_on_rows, join_small, spread_if_narrow
+from turnstile.operators import DataCheckError, assign_ids, fail_on_rows, join_small
 from turnstile.session import stage
 
 # A game counts as played once this long has passed since its start.
@@ -75,9 +75,7 @@ def competitions(schedule_events: DataFrame) -> DataFrame:
     ).withColumn("comp_pos", F.col("comp_pos").cast("int"))
 
 
-def settled_snapshots(
-    schedule_events: DataFrame, team_abbrs: DataFrame | None, as_of=None, spread: bool = True
-) -> DataFrame:
+def settled_snapshots(schedule_events: DataFrame, team_abbrs: DataFrame | None, as_of=None) -> DataFrame:
     """Snapshots of rostered schedules fetched at or before ``as_of`` and settled when fetched."""
     rows = schedule_events
     if as_of is not None:
@@ -85,8 +83,7 @@ def settled_snapshots(
     if team_abbrs is not None:
         rows = join_small(rows, team_abbrs.select(F.col("abbr").alias("schedule_abbr")), "schedule_abbr", "left_semi")
     rows = rows.withColumn("start_dt", parse_instant(F.col("event.date")))
-    settled = rows.where(F.col("start_dt") + F.lit(SETTLE_BUFFER) <= F.col("fetched_at"))
-    return spread_if_narrow(settled, schedule_events) if spread else settled
+    return rows.where(F.col("start_dt") + F.lit(SETTLE_BUFFER) <= F.col("fetched_at"))
 
 
 def as_of_column(as_of) -> Column:

@@ -126,7 +126,7 @@ def keep_first_snapshot(key, frames: Iterator[pd.DataFrame], state: GroupState)
 
 def candidate_stream(stream: DataFrame, season: Season) -> DataFrame:
     """Settled rostered candidates of the stream with lookups, order key and problem count."""
-    settled = gb.settled_snapshots(stream, season.team_abbrs, None, spread=False)
+    settled = gb.settled_snapshots(stream, season.team_abbrs, None)
     resolved = gb.with_venue_and_zone(gb.candidates(settled), season.name_lookup, season.zone_lookup)
     order = gb.candidate_order(latest=False)
     problems = sum(
