@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.session import shuffle_partitions, stage
+from turnstile.session import stage
 
 _PART = "__part"
 _POS = "__pos"
@@ -35,9 +35,10 @@ def assign_ids(
     ``start`` is usually the stored maximum id (0 for an empty table).  The id
     column is placed first.
     """
-    spark = df.sparkSession
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(shuffle_partitions(spark), *order_cols).sortWithinPartitions(*order_cols)
+    # No explicit partition count: adaptive execution may then merge adjacent
+    # ranges of a small input, which keeps partition ids in range order.
+    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     part = F.spark_partition_id()
     numbered = ranged.withColumn(_PART, part).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
