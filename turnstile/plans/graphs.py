@@ -4,7 +4,7 @@ Bradley-Terry strengths.
 Both are iterative DataFrame jobs over an edge table: each round is a join of
 edges with the current node values and a grouped ``min`` or ``sum`` (partial
 aggregation before the shuffle, so a club with edges to everyone is folded
-map-side).  Node values are staged to the scratch folder every round to
+map-side).  Node values are staged to the scratch folder every few rounds to
 cut the lineage, and convergence is checked on the staged values.
 """
 
@@ -19,11 +19,10 @@ from turnstile.session import stage
 
 DAMPING = 0.85
 # PageRank stops when the total absolute change of a staged round is below this.
-PAGERANK_TOLERANCE = 1e-9
+PAGERANK_TOLERANCE = 1e-10
 PAGERANK_MAX_ROUNDS = 500
-# Rounds between convergence checks (node values are staged every round, so
-# each round's plan reads the previous round as a plain scan).
-ROUNDS_PER_CHECK = 5
+# Rounds chained in one plan between staged writes and convergence checks.
+ROUNDS_PER_CHECK = 10
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -67,42 +66,39 @@ def pagerank(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Stationary PageRank (``node``, ``rank``) of a weighted directed graph.
 
     ``edges`` holds ``src``, ``dst``, ``w``.  Nodes without out-edges spread
-    their rank evenly over all nodes.  Ranks sum to 1.
+    their rank evenly over all nodes.  Because that spread and the teleport
+    are both uniform, the ranks are the normalised solution of
+    x = (1 - d) / N + d * P'x in which dangling rank is simply dropped; each
+    round then reads the previous ranks once, so several rounds chain in one
+    plan between staged writes.  Ranks sum to 1.
     """
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     norm = stage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")), "pr-edges")
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = stage(
-        nodes.join(has_out, "node", "left").select(
-            "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-        ),
-        "pr-ranks",
-    )
+    base = stage(nodes.select("node"), "pr-nodes")
+    ranks = stage(base.select("node", F.lit(1.0 / n).alias("rank")), "pr-ranks")
     rounds = 0
-    checked = ranks
     while True:
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
-        flow = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        spread = F.lit(1.0 - DAMPING) / n + F.lit(DAMPING) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("d") / n)
-        ranks = stage(
-            ranks.select("node", "has_out")
-            .join(flow, "node", "left")
-            .join(F.broadcast(dangling.withColumn("__one", F.lit(1))), F.lit(1) == F.col("__one"))
-            .select("node", "has_out", spread.alias("rank")),
-            "pr-ranks",
-        )
-        rounds += 1
-        if rounds % ROUNDS_PER_CHECK:
-            continue
-        delta = ranks.join(checked.select("node", F.col("rank").alias("old")), "node").agg(
+        current = ranks
+        for _ in range(ROUNDS_PER_CHECK):
+            flow = norm.join(current.select(F.col("node").alias("src"), "rank"), "src").groupBy(
+                F.col("dst").alias("node")
+            ).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+            current = base.join(flow, "node", "left").select(
+                "node",
+                (F.lit((1.0 - DAMPING) / n) + F.lit(DAMPING) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
+            )
+        rounds += ROUNDS_PER_CHECK
+        current = stage(current, "pr-ranks")
+        delta = current.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("old")))
         ).first()[0]
-        checked = ranks
+        ranks = current
         if delta < PAGERANK_TOLERANCE or rounds >= PAGERANK_MAX_ROUNDS:
-            return ranks.select("node", "rank")
+            total = ranks.agg(F.sum("rank").alias("total"))
+            return ranks.join(F.broadcast(total.withColumn("__one", F.lit(1))), F.lit(1) == F.col("__one")).select(
+                "node", (F.col("rank") / F.col("total")).alias("rank")
+            )
 
 
 def win_graph_rank_frame(games: DataFrame) -> DataFrame:
