@@ -103,3 +103,27 @@ def test_promo_label_and_ratio(spark):
     assert [r[0] for r in df.select(promo_label(F.col("s"), F.col("e"))).collect()] == ["E", "E", " ", "S"]
     df = spark.createDataFrame([(900, 400), (900, 0), (None, 5), (5, None)], "a int, b int")
     assert [r[0] for r in df.select(ratio(F.col("a"), F.col("b"))).collect()] == [2.25, None, None, None]
+
+
+def test_cumulative_attendance_matches_plain_window(spark):
+    from pyspark.sql import Window
+
+    from turnstile.plans.reports import cumulative_attendance_frame
+
+    # Made-up games: two teams, several per day, some without attendance.
+    rows = []
+    for i in range(60):
+        day = dt.datetime(2026, 4, 1 + i // 5, 12 + i % 5)
+        rows.append((i, 1 if i % 3 else 2, day, None if i % 7 == 0 else 1000 + i))
+    games = spark.createDataFrame(rows, "game_id long, team_id long, game_dt timestamp, attendance int")
+    w = Window.partitionBy("team_id").orderBy("game_dt", "game_id")
+    expected = games.select(
+        "game_id",
+        "team_id",
+        "game_dt",
+        "attendance",
+        F.row_number().over(w).cast("int").alias("game_number"),
+        F.sum("attendance").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("cumulative_attendance"),
+    )
+    got = cumulative_attendance_frame(games)
+    assert sorted(got.collect()) == sorted(expected.collect())

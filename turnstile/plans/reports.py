@@ -338,14 +338,48 @@ def attendance_by_month_frame(games: DataFrame) -> DataFrame:
 
 
 def cumulative_attendance_frame(games: DataFrame) -> DataFrame:
-    w = Window.partitionBy("team_id").orderBy("game_dt", "game_id")
-    return games.select(
+    """Running home attendance per team, skew-safe.
+
+    A club that plays all season long would put every one of its games into
+    one window partition.  Instead games are numbered inside (team, UTC day)
+    buckets, each bucket's count and total become running offsets over the
+    team's much smaller list of buckets, and the two are added.
+    """
+    g = games.select("game_id", "team_id", "game_dt", "attendance").withColumn(
+        "bucket", utc_wall_time(F.col("game_dt")).cast("date")
+    )
+    inner = Window.partitionBy("team_id", "bucket").orderBy("game_dt", "game_id")
+    upto = inner.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = (
+        g.withColumn("rn", F.row_number().over(inner))
+        .withColumn("run", F.coalesce(F.sum("attendance").over(upto), F.lit(0)))
+        .withColumn("seen", F.count("attendance").over(upto))
+    )
+    per_bucket = g.groupBy("team_id", "bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("attendance"), F.lit(0)).alias("total"),
+        F.count("attendance").alias("reported"),
+    )
+    before = Window.partitionBy("team_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "team_id",
+        "bucket",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+        F.coalesce(F.sum("total").over(before), F.lit(0)).alias("total_before"),
+        F.coalesce(F.sum("reported").over(before), F.lit(0)).alias("reported_before"),
+    )
+    j = numbered.join(offsets, ["team_id", "bucket"])
+    # Like a windowed sum: null until the first game with a reported attendance.
+    any_before = F.when(
+        F.col("reported_before") + F.col("seen") > 0, F.col("total_before") + F.col("run")
+    )
+    return j.select(
         "game_id",
         "team_id",
         "game_dt",
         "attendance",
-        F.row_number().over(w).cast("int").alias("game_number"),
-        F.sum("attendance").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("cumulative_attendance"),
+        (F.col("n_before") + F.col("rn")).cast("int").alias("game_number"),
+        any_before.cast("bigint").alias("cumulative_attendance"),
     )
 
 
