@@ -408,13 +408,48 @@ def opponent_draw_frame(games: DataFrame) -> DataFrame:
 
 
 def rest_days_frame(games: DataFrame) -> DataFrame:
-    s = sides(games).where(F.col("team_id").isNotNull()).withColumn("local_date", local_date(F.col("game_dt_local")))
-    w = Window.partitionBy("team_id").orderBy("game_dt", "game_id")
-    return s.select(
+    """Days since each team's previous game, skew-safe.
+
+    The previous game is looked up inside (team, UTC day) buckets; a bucket's
+    first game takes the last game of the team's previous bucket from a small
+    per-bucket table, so no team's season has to sit in one window partition.
+    """
+    s = (
+        sides(games)
+        .where(F.col("team_id").isNotNull())
+        .select("team_id", "game_id", "game_dt", local_date(F.col("game_dt_local")).alias("local_date"))
+        .withColumn("bucket", utc_wall_time(F.col("game_dt")).cast("date"))
+    )
+    inner = Window.partitionBy("team_id", "bucket").orderBy("game_dt", "game_id")
+    within = s.select(
+        "team_id",
+        "bucket",
+        "game_id",
+        "local_date",
+        F.lag("game_id").over(inner).alias("prev_in_bucket"),
+        F.lag("local_date").over(inner).alias("prev_date_in_bucket"),
+    )
+    order = F.struct(F.col("game_dt"), F.col("game_id"))
+    last = s.groupBy("team_id", "bucket").agg(
+        F.max_by(F.struct("game_id", "local_date"), order).alias("last")
+    )
+    before = Window.partitionBy("team_id").orderBy("bucket")
+    carried = last.select(
+        "team_id",
+        "bucket",
+        F.lag(F.col("last.game_id")).over(before).alias("prev_bucket_game"),
+        F.lag(F.col("last.local_date")).over(before).alias("prev_bucket_date"),
+    )
+    j = within.join(carried, ["team_id", "bucket"])
+    prev_game = F.coalesce(F.col("prev_in_bucket"), F.col("prev_bucket_game"))
+    prev_date = F.when(F.col("prev_in_bucket").isNotNull(), F.col("prev_date_in_bucket")).otherwise(
+        F.col("prev_bucket_date")
+    )
+    return j.select(
         "team_id",
         "game_id",
-        F.lag("game_id").over(w).alias("prev_game_id"),
-        F.datediff(F.col("local_date"), F.lag("local_date").over(w)).cast("int").alias("days_since_prev"),
+        prev_game.alias("prev_game_id"),
+        F.datediff(F.col("local_date"), prev_date).cast("int").alias("days_since_prev"),
     )
 
 
