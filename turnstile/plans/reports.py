@@ -454,15 +454,46 @@ def rest_days_frame(games: DataFrame) -> DataFrame:
 
 
 def series_detection_frame(games: DataFrame) -> DataFrame:
-    w = Window.partitionBy("team_id").orderBy("game_dt", "game_id")
-    same = F.lag("opponent_team_id").over(w).eqNullSafe(F.col("opponent_team_id")) & F.lag("venue_id").over(
-        w
-    ).eqNullSafe(F.col("venue_id"))
-    first = F.lag("game_id").over(w).isNull()
-    marked = games.select("team_id", "game_dt", "game_id", "opponent_team_id", "venue_id", "attendance").withColumn(
-        "new_series", F.when(first | ~same, 1).otherwise(0)
-    )
-    numbered = marked.withColumn("series_no", F.sum("new_series").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    """Runs of consecutive home games against one opponent at one park, skew-safe.
+
+    A game opens a series when its (opponent, venue) differs from the team's
+    previous game.  The previous game is found inside (team, UTC day) buckets
+    or carried from the previous bucket's last game; the series number is a
+    running count of openings, added up per bucket and offset by the counts
+    of earlier buckets.  No team's season sits in one window partition.
+    """
+    g = games.select("team_id", "game_dt", "game_id", "opponent_team_id", "venue_id", "attendance").withColumn(
+        "bucket", utc_wall_time(F.col("game_dt")).cast("date")
+    )
+    inner = Window.partitionBy("team_id", "bucket").orderBy("game_dt", "game_id")
+    order = F.struct(F.col("game_dt"), F.col("game_id"))
+    last = g.groupBy("team_id", "bucket").agg(F.max_by(F.struct("opponent_team_id", "venue_id"), order).alias("last"))
+    by_bucket = Window.partitionBy("team_id").orderBy("bucket")
+    carried = last.select(
+        "team_id",
+        "bucket",
+        F.lag(F.col("last")).over(by_bucket).alias("prev_bucket_last"),
+    )
+    marked = g.select(
+        "*",
+        F.row_number().over(inner).alias("rn"),
+        F.lag("opponent_team_id").over(inner).alias("prev_opp"),
+        F.lag("venue_id").over(inner).alias("prev_venue"),
+    ).join(carried, ["team_id", "bucket"])
+    first_in_bucket = F.col("rn") == 1
+    prev_opp = F.when(first_in_bucket, F.col("prev_bucket_last.opponent_team_id")).otherwise(F.col("prev_opp"))
+    prev_venue = F.when(first_in_bucket, F.col("prev_bucket_last.venue_id")).otherwise(F.col("prev_venue"))
+    has_prev = ~first_in_bucket | F.col("prev_bucket_last").isNotNull()
+    same = has_prev & prev_opp.eqNullSafe(F.col("opponent_team_id")) & prev_venue.eqNullSafe(F.col("venue_id"))
+    flagged = marked.withColumn("opens", F.when(same, 0).otherwise(1))
+    upto = inner.rowsBetween(Window.unboundedPreceding, 0)
+    running = flagged.withColumn("opened", F.sum("opens").over(upto))
+    opened = flagged.groupBy("team_id", "bucket").agg(F.sum("opens").alias("n_open"))
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = opened.select("team_id", "bucket", F.coalesce(F.sum("n_open").over(before), F.lit(0)).alias("open_before"))
+    numbered = running.join(offsets, ["team_id", "bucket"]).withColumn(
+        "series_no", F.col("open_before") + F.col("opened")
+    )
     return numbered.groupBy("team_id", "series_no").agg(
         F.min("game_dt").alias("series_start"),
         F.max("game_dt").alias("series_end"),
@@ -470,9 +501,7 @@ def series_detection_frame(games: DataFrame) -> DataFrame:
         F.first("venue_id").alias("venue_id"),
         F.count(F.lit(1)).cast("int").alias("n_games"),
         F.sum("attendance").cast("bigint").alias("total_attendance"),
-    ).drop("series_no").select(
-        "team_id", "series_start", "series_end", "opponent_team_id", "venue_id", "n_games", "total_attendance"
-    )
+    ).select("team_id", "series_start", "series_end", "opponent_team_id", "venue_id", "n_games", "total_attendance")
 
 
 def doubleheader_days_frame(games: DataFrame) -> DataFrame:
