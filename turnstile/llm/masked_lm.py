@@ -29,7 +29,7 @@ from turnstile.session import stage
 
 FREQUENT = 191
 ENDINGS = 64
-CLASSES = 1 + FREQUENT + ENDINGS  # class 0 stands for what lies beyond a text's ends
+CLASSES = 1 + FREQUENT + ENDINGS  # class 0 stands for what lies beyond a text's ends; a byte holds any
 SIDE = 2
 WIDTH = 16
 # One word in so many is hidden in training, and how many are learned from at once.
@@ -39,6 +39,7 @@ PASSES = 2
 LEARNING_RATE = 0.02
 # Words scored at a time; bounds the table of probabilities.
 SCORED = 8192
+NAMES = ["doc_id", "n_words", "log_likelihood"]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -65,8 +66,8 @@ class Vocabulary:
             memo.clear()
         for word in set(words).difference(memo):
             memo[word] = self.class_of(word)
-        out = np.zeros(len(words) + 2 * SIDE, np.int32)
-        out[SIDE : SIDE + len(words)] = np.fromiter(map(memo.__getitem__, words), np.int32, len(words))
+        out = np.zeros(len(words) + 2 * SIDE, np.uint8)
+        out[SIDE : SIDE + len(words)] = np.fromiter(map(memo.__getitem__, words), np.uint8, len(words))
         return out
 
 
@@ -117,23 +118,32 @@ class Network:
         return total
 
 
-def joined(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The classes of several texts in a row, and where the words of each lie (context room excluded)."""
-    parts = [vocabulary.encode(text) for text in texts]
-    ends = np.cumsum([len(p) for p in parts])
-    return (np.concatenate(parts) if parts else np.zeros(0, np.int32)), ends
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``n_words`` and ``classes`` (a byte for each word, and the room at both ends) of every text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches):
+            rows = [vocabulary.encode(text).tobytes() for text in texts]
+            words = pa.array([len(row) - 2 * SIDE for row in rows], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), words, pa.array(rows, pa.binary())], ["doc_id", "n_words", "classes"])
+
+    return map_batches(docs, run, "doc_id long, n_words long, classes binary")
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Weights of the network after ``PASSES`` passes over all of ``docs``."""
+def class_arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(row.as_buffer(), np.uint8).astype(np.int32) for row in batch.column("classes")]
+
+
+def train(encoded: DataFrame) -> np.ndarray:
+    """Weights of the network after ``PASSES`` passes over all ``encoded`` texts."""
     weights: np.ndarray | None = None
     for turn in range(PASSES):
         start = weights
 
         def run(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
             network, seen = Network(start), 0
-            for _, texts in slices(batches):
-                classes, _ = joined(texts, vocabulary)
+            for batch in batches:
+                classes = np.concatenate(class_arrays(batch))
                 hidden = np.arange(SIDE + turn, len(classes) - SIDE, HIDDEN_SHARE)
                 hidden = hidden[classes[hidden] > 0]
                 order = np.random.default_rng(turn).permutation(hidden)
@@ -147,7 +157,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                     ["at", "weight", "seen"],
                 )
 
-        copies = map_batches(docs, run, "at int, weight double, seen long")
+        copies = map_batches(encoded.select("classes"), run, "at int, weight double, seen long")
         mean = copies.groupBy("at").agg((F.sum("weight") / F.sum("seen")).alias("weight")).toArrow()
         if not mean.num_rows:
             return Network().weights
@@ -168,17 +178,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     counts = stage(word_counts(texts), "word-counts")
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     vocabulary = Vocabulary({row["word"]: 1 + i for i, row in enumerate(frequent)})
-    weights = train(texts.select("text"), vocabulary)
+    encoded = stage(encode_texts(texts, vocabulary), "encoded-texts")
+    weights = train(encoded)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(weights)
-        for batch, part in slices(batches):
-            encoded = [vocabulary.encode(text) for text in part]
-            words = [len(classes) - 2 * SIDE for classes in encoded]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words, pa.int64()), pa.array([network.score(c) for c in encoded], pa.float64())],
-                ["doc_id", "n_words", "log_likelihood"],
-            )
-
-    scored = map_batches(texts, run, "doc_id long, n_words long, log_likelihood double")
+        for batch in batches:
+            scores = [network.score(classes) for classes in class_arrays(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_words"), pa.array(scores, pa.float64())], NAMES)
+
+    scored = map_batches(encoded, run, "doc_id long, n_words long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
