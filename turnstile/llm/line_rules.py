@@ -117,6 +117,9 @@ def apply_line_rules(docs: DataFrame) -> DataFrame:
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     enough = F.length("clean_text") >= (1 - MOST_REMOVED) * F.col("all_chars")
-    judged = measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough)
+    # The row number is always there.  It keeps the optimizer from moving a later filter on the verdict below the
+    # projections above, where the arrays would be worked out again for each of their elements.
+    settled = F.monotonically_increasing_id() >= 0
+    judged = measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough & settled)
     judged = judged.withColumn("clean_text", F.when(F.col("row")["text"].isNotNull(), F.col("clean_text")))
     return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in MEASURES], *MEASURES)
