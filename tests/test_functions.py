@@ -127,3 +127,24 @@ def test_cumulative_attendance_matches_plain_window(spark):
     )
     got = cumulative_attendance_frame(games)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "Europe/London", "Europe/Berlin", "America/New_York"])
+def test_local_iso_is_right_around_clock_changes_in_any_session_zone(spark, session_zone):
+    from datetime import datetime, timedelta, timezone
+    from zoneinfo import ZoneInfo
+
+    zones = ["US/Pacific", "America/New_York", "Europe/London", "Asia/Kolkata", "America/St_Johns"]
+    starts = [datetime(2026, m, d, 0, 10, tzinfo=timezone.utc) for m, d in ((3, 8), (3, 29), (10, 25), (11, 1))]
+    instants = [start + timedelta(hours=h) for start in starts for h in range(0, 24, 1)]
+    rows = [(i.strftime("%Y-%m-%dT%H:%MZ"), zone) for i in instants for zone in zones]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        df = spark.createDataFrame(rows, "text string, zone string")
+        got = df.select("text", "zone", local_iso(parse_instant(F.col("text")), F.col("zone")).alias("local")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for row in got:
+        expected = datetime.fromisoformat(row.text).astimezone(ZoneInfo(row.zone)).isoformat()
+        assert row.local == expected, (row, expected)

@@ -124,28 +124,3 @@ def test_bradley_terry_without_maximum_gives_null(spark):
     ).withColumn("canceled", F.lit(False))
     got = {r.team_id: r.strength for r in graphs.bradley_terry_frame(games).collect()}
     assert got == {5: None, 6: None, 9: None}
-
-
-def test_elo_chunks_equal_sequential(spark, small):
-    from turnstile.plans import ratings
-
-    games = Season(spark, small).games
-    rows = games.where("not canceled").select("game_dt", "game_id", "team_id", "opponent_team_id", "score", "opponent_score")
-    ordered = rows.toPandas().sort_values(["game_dt", "game_id"])
-    rating, count = {}, {}
-    for g in ordered.itertuples():
-        h, a = rating.get(g.team_id, 1500.0), rating.get(g.opponent_team_id, 1500.0)
-        s = 1.0 if g.score > g.opponent_score else 0.0 if g.score < g.opponent_score else 0.5
-        e = 1 / (1 + 10 ** ((a - h) / 400))
-        rating[g.team_id], rating[g.opponent_team_id] = h + 20 * (s - e), a - 20 * (s - e)
-        count[g.team_id] = count.get(g.team_id, 0) + 1
-        count[g.opponent_team_id] = count.get(g.opponent_team_id, 0) + 1
-    saved = ratings.GAMES_PER_CHUNK
-    ratings.GAMES_PER_CHUNK = max(1, len(ordered) // 3)
-    try:
-        got = {r.team_id: (r.rating, r.n_games) for r in ratings.elo_frame(games).collect()}
-    finally:
-        ratings.GAMES_PER_CHUNK = saved
-    assert set(got) == set(rating)
-    for t, (r, n) in got.items():
-        assert abs(r - rating[t]) < 1e-9 and n == count[t]

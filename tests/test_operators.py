@@ -35,7 +35,7 @@ def test_join_small_broadcasts_only_under_bound(spark):
     plan = join_small(big, small, "k")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
     plan = join_small(big, small, "k", max_rows=1)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
+    assert "ResolvedHint" not in plan and "strategy=broadcast" not in plan
     assert join_small(big, small, "k").count() == 67
 
 

@@ -35,7 +35,7 @@ def test_interrupted_load_resumes_without_gaps(spark, small):
 
 def test_incremental_load_equals_single_build(spark, small):
     root = tempfile.mkdtemp(prefix="store-")
-    stored = store.incremental_games_load(spark, small, root)
+    stored = store.incremental_games_load(spark, small, root, as_ofs=("2026-06-01T00:00:00Z", None))
     assert _same(stored, builds.games_build(spark, small))
 
 
@@ -61,3 +61,19 @@ def test_csv_export_round_trips(spark, small):
     assert _same(back, builds.games_build(spark, small).drop("id"))
     again = store.flat_csv_export(spark, small, out)
     assert _same(again, back)
+
+
+def test_leftovers_of_stopped_writes_are_ignored(spark, small):
+    root = tempfile.mkdtemp(prefix="store-")
+    target = store.Store(spark, root)
+    games = builds.games_build(spark, small)
+    part = games.where("id % 40 < 20")
+    # What a stopped load and a stopped reload leave: part files without the mark of a finished write.
+    for gen in (1, 2):
+        folder = f"{root}/games/gen={gen}/load=000000-stopped"
+        part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    assert target.read("games") is None
+    store.tables_load(spark, small, root)
+    assert _same(target.read("games"), games)
+    store.reload_tables(spark, small, root)
+    assert _same(target.read("games"), games)

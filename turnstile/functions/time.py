@@ -44,10 +44,10 @@ def local_iso(ts: Column, zone: Column) -> Column:
     """Local wall time in ``zone`` as ``yyyy-MM-ddTHH:mm:ss±hh:mm``."""
     utc = utc_wall_time(ts)
     local = F.convert_timezone(F.lit("UTC"), zone, utc)
-    offset = F.timestamp_diff("MINUTE", utc, local)
-    sign = F.when(offset < 0, F.lit("-")).otherwise(F.lit("+"))
-    hours = F.lpad((F.abs(offset) / 60).cast("int").cast("string"), 2, "0")
-    minutes = F.lpad((F.abs(offset) % 60).cast("string"), 2, "0")
+    offset = local - utc  # an interval between wall times, which no session zone can shift
+    sign = F.when(local < utc, F.lit("-")).otherwise(F.lit("+"))
+    hours = F.lpad(F.abs(F.extract(F.lit("HOUR"), offset)).cast("string"), 2, "0")
+    minutes = F.lpad(F.abs(F.extract(F.lit("MINUTE"), offset)).cast("string"), 2, "0")
     wall = F.replace(local.cast("string"), F.lit(" "), F.lit("T"))
     return F.concat(wall, sign, hours, F.lit(":"), minutes)
 

@@ -67,13 +67,19 @@ def sample_per_class(docs: DataFrame, labelled: DataFrame, label: str, per_class
 
     ``labelled`` holds ``doc_id`` and the label.  The rows are those with the
     smallest hashes of their ids, so the choice is stable and spread over the
-    table, and only ids are ranked; the sample is small enough to broadcast
-    because both the classes and the rows of each are few.
+    table.  A threshold that leaves a few times as many as needed is applied
+    before ranking, so that no task ranks a whole class.  The sample is small
+    enough to broadcast because both the classes and the rows of each are few.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = labelled.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    known = known.select("doc_id", F.col(label).alias("label"), F.xxhash64("doc_id").alias("hash"))
+    sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    place = F.shiftrightunsigned("hash", 11) / float(1 << 53)  # even from 0 to 1
+    order = Window.partitionBy("label").orderBy("hash", "doc_id")
     chosen = (
-        labelled.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-        .select("doc_id", F.col(label).alias("label"), F.row_number().over(order).alias("rank"))
+        known.join(F.broadcast(sizes), "label")
+        .where(place * F.col("size") <= 2 * per_class + 100)
+        .select("doc_id", "label", F.row_number().over(order).alias("rank"))
         .where(F.col("rank") <= per_class)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")

@@ -4,7 +4,6 @@ from turnstile.operators.checks import DataCheckError, fail_on_rows
 from turnstile.operators.ids import assign_ids
 from turnstile.operators.joins import join_small
 from turnstile.operators.keyed import first_per_key, last_per_key
-from turnstile.operators.spread import spread_if_narrow
 
 __all__ = [
     "DataCheckError",
@@ -13,5 +12,4 @@ __all__ = [
     "first_per_key",
     "join_small",
     "last_per_key",
-    "spread_if_narrow",
 ]

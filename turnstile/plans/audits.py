@@ -17,7 +17,7 @@ from turnstile.operators import join_small, last_per_key
 from turnstile.plans import dimensions
 from turnstile.plans import games as gb
 from turnstile.plans.hand import PROMOTION_KEY, promotion_rows
-from turnstile.plans.season import SEASON_REPORT_AS_OF, Season
+from turnstile.plans.season import Season
 
 AUDIT_SCHEMA = "table_name string, row_number bigint, column_name string, problem string"
 
@@ -298,7 +298,7 @@ def orphan_reference_audit_frame(teams, venues, games, promotions, revenue) -> D
     return out
 
 
-def orphan_reference_audit(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def orphan_reference_audit(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """References between the loaded tables that point nowhere."""
     s = Season(spark, landing, as_of)
     return orphan_reference_audit_frame(s.teams, s.venues, s.games, s.promotions, s.revenue)
@@ -346,7 +346,7 @@ def promotions_without_game_frame(promotions: DataFrame, games: DataFrame) -> Da
     )
 
 
-def promotions_without_game(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def promotions_without_game(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Promotions that match no game of their team on their local date."""
     s = Season(spark, landing, as_of)
     return promotions_without_game_frame(s.promotions, s.games)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.plans import dimensions, games
-from turnstile.plans.season import SEASON_REPORT_AS_OF, Season
+from turnstile.plans.season import Season
 from turnstile.sources import read_schedule_events, read_team_index
 
 
@@ -30,7 +30,7 @@ def venues_build(spark: SparkSession, landing: str) -> DataFrame:
     return Season(spark, landing).venues
 
 
-def games_build(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def games_build(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """The checked games table: one home-side row per settled game, first snapshot winning."""
     return Season(spark, landing, as_of).games
 

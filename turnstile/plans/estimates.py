@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.plans.season import SEASON_REPORT_AS_OF, Season
+from turnstile.plans.season import Season
 
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
@@ -36,7 +36,7 @@ def approx_attendance_quantiles_frame(games: DataFrame) -> DataFrame:
     )
 
 
-def approx_attendance_quantiles(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def approx_attendance_quantiles(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of reported crowds per park."""
     return approx_attendance_quantiles_frame(Season(spark, landing, as_of).games)
 
@@ -61,6 +61,6 @@ def sampled_venue_mean_attendance_frame(games: DataFrame, fraction: float = SAMP
     )
 
 
-def sampled_venue_mean_attendance(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def sampled_venue_mean_attendance(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Each park's mean reported crowd estimated from a ten percent Bernoulli sample of games."""
     return sampled_venue_mean_attendance_frame(Season(spark, landing, as_of).games)

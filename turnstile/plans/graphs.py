@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.plans.reports import played
-from turnstile.plans.season import SEASON_REPORT_AS_OF, Season
+from turnstile.plans.season import Season
 from turnstile.session import stage
 
 DAMPING = 0.85
 # PageRank stops when the total absolute change of a staged round is below this.
 PAGERANK_TOLERANCE = 1e-10
 PAGERANK_MAX_ROUNDS = 500
+FIT_MAX_ROUNDS = 1000
 # Rounds chained in one plan between staged writes and convergence checks.
 ROUNDS_PER_CHECK = 10
 
@@ -57,7 +58,7 @@ def connected_schedules_frame(games: DataFrame) -> DataFrame:
     return comp.join(sizes, "component_id").select(F.col("node").alias("team_id"), "component_id", "n_teams")
 
 
-def connected_schedules(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def connected_schedules(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Connected components of teams linked by having played each other."""
     return connected_schedules_frame(Season(spark, landing, as_of).games)
 
@@ -94,7 +95,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             F.sum(F.abs(F.col("rank") - F.col("old")))
         ).first()[0]
         ranks = current
-        if delta < PAGERANK_TOLERANCE or rounds >= PAGERANK_MAX_ROUNDS:
+        if delta >= PAGERANK_TOLERANCE and rounds >= PAGERANK_MAX_ROUNDS:
+            raise RuntimeError(f"ranks still change by {delta} after {rounds} rounds")
+        if delta < PAGERANK_TOLERANCE:
             total = ranks.agg(F.sum("rank").alias("total"))
             return ranks.join(F.broadcast(total.withColumn("__one", F.lit(1))), F.lit(1) == F.col("__one")).select(
                 "node", (F.col("rank") / F.col("total")).alias("rank")
@@ -117,7 +120,7 @@ def win_graph_rank_frame(games: DataFrame) -> DataFrame:
     return pagerank(edges, nodes).select(F.col("node").alias("team_id"), "rank")
 
 
-def win_graph_rank(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def win_graph_rank(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """PageRank of teams on the graph of wins (each loss points from loser to winner)."""
     return win_graph_rank_frame(Season(spark, landing, as_of).games)
 
@@ -227,9 +230,11 @@ def fit_logistic(pairs: DataFrame) -> DataFrame:
         fitIntercept=False,
         regParam=0.0,
         standardization=False,
-        maxIter=1000,
+        maxIter=FIT_MAX_ROUNDS,
         tol=1e-12,
     ).fit(data)
+    if model.summary.totalIterations >= FIT_MAX_ROUNDS:
+        raise RuntimeError(f"team strengths did not converge in {FIT_MAX_ROUNDS} rounds")
     coef = model.coefficients.toArray()
     spark = pairs.sparkSession
     betas = spark.createDataFrame(
@@ -238,6 +243,6 @@ def fit_logistic(pairs: DataFrame) -> DataFrame:
     return betas
 
 
-def bradley_terry_strength(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def bradley_terry_strength(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Maximum-likelihood Bradley-Terry team strengths fitted to the season's results."""
     return bradley_terry_frame(Season(spark, landing, as_of).games)

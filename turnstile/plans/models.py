@@ -19,114 +19,74 @@ from pyspark.sql import functions as F
 from turnstile.operators import join_small
 from turnstile.plans.games import as_timestamp
 from turnstile.plans.reports import month_of, played, sides
-from turnstile.plans.season import SEASON_REPORT_AS_OF, Season
+from turnstile.plans.season import Season
 
 # Games starting at or after this instant are forecast; earlier ones train.
 LATE_SEASON_FROM = "2026-08-01T00:00:00Z"
 # Number of demand clusters of parks.
+# Even games that every team is given before its strength is worked out.
+PRIOR_GAMES = 20
 VENUE_CLUSTERS = 4
 CLUSTER_SEED = 7
 
 
-def _categorical(name: str) -> list:
-    return [
-        StringIndexer(inputCol=name, outputCol=f"{name}_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCol=f"{name}_ix", outputCol=f"{name}_oh", handleInvalid="keep"),
-    ]
-
-
-def crowd_features(games: DataFrame, venues: DataFrame) -> DataFrame:
-    """Features known before a game: teams, park, capacity, local weekday, hour and month."""
-    g = join_small(games, venues.select("venue_id", "capacity"), "venue_id", "left")
-    return g.select(
-        "game_id",
-        "game_dt",
-        "attendance",
-        F.col("team_id").cast("string").alias("home"),
-        F.col("opponent_team_id").cast("string").alias("away"),
-        F.col("venue_id").cast("string").alias("park"),
-        F.col("game_dt_dow").alias("weekday"),
-        F.substring("game_dt_local", 12, 2).alias("hour"),
-        month_of(F.col("game_dt_local")).alias("month"),
-        F.coalesce(F.col("neutral_site").cast("double"), F.lit(0.0)).alias("neutral"),
-        F.coalesce(F.col("capacity").cast("double"), F.lit(0.0)).alias("capacity_seats"),
-    )
-
-
 def attendance_forecast_frame(games: DataFrame, venues: DataFrame, split=LATE_SEASON_FROM) -> DataFrame:
-    """Forecast crowds as capacity x the median training fill rate.
+    """Predicted crowd of every reported game from ``split`` on, learned from the games before it.
 
-    Crowds in the season are the park's capacity times a noisy fill rate whose
-    level does not move with weekday, month or opponent, so the robust
-    (absolute-error optimal) forecast is the median fill learned from training
-    games, scaled by each park's capacity.  Parks without a capacity fall back
-    to the home team's training mean crowd, then the overall training mean.
+    A park fills to the median share of its capacity that crowds reached on
+    the same local weekday; without a capacity the weekday's median crowd is
+    predicted.
     """
-    rows = crowd_features(games.where(F.col("attendance") > 0), venues)
-    cut = as_timestamp(split)
-    train = rows.where(F.col("game_dt") < cut)
-    test = rows.where(F.col("game_dt") >= cut)
-    fill = train.where(F.col("capacity_seats") > 0).agg(
-        F.percentile_approx(F.col("attendance") / F.col("capacity_seats"), 0.5, 10000).alias("median_fill"),
-        F.lit(1).alias("__one"),
-    )
-    overall = train.agg(F.avg("attendance").alias("overall"), F.lit(1).alias("__one"))
-    team_mean = train.groupBy("home").agg(F.avg("attendance").alias("team_mean"))
-    fitted = fill.join(overall, "__one")
-    scored = join_small(test.withColumn("__one", F.lit(1)), fitted, "__one")
-    scored = join_small(scored, team_mean, "home", "left")
-    prediction = F.when(
-        F.col("capacity_seats") > 0, F.col("capacity_seats") * F.col("median_fill")
-    ).otherwise(F.coalesce(F.col("team_mean"), F.col("overall")))
-    return scored.select("game_id", prediction.cast("double").alias("predicted_attendance"))
-
-
-def attendance_forecast(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
-    """Forecast late-season crowds from what earlier games show."""
-    s = Season(spark, landing, as_of)
-    return attendance_forecast_frame(s.games, s.venues)
-
-
-def form_before(games: DataFrame) -> DataFrame:
-    """Each team's record before each of its games: wins, games and run difference so far."""
-    s = sides(played(games)).where(F.col("team_id").isNotNull())
-    w = Window.partitionBy("team_id").orderBy("game_dt", "game_id").rowsBetween(Window.unboundedPreceding, -1)
-    won = (F.col("own_score") > F.col("other_score")).cast("double")
-    return s.select(
-        "game_id",
-        "side",
-        F.coalesce(F.sum(won).over(w), F.lit(0.0)).alias("prior_wins"),
-        F.count(F.lit(1)).over(w).cast("double").alias("prior_games"),
-        F.coalesce(F.sum(F.col("own_score") - F.col("other_score")).over(w), F.lit(0)).cast("double").alias("prior_runs"),
+    seats = venues.select("venue_id", F.when(F.col("capacity") > 0, F.col("capacity")).alias("capacity"))
+    rows = join_small(games.where("attendance > 0"), seats, "venue_id", "left")
+    before = F.col("game_dt") < F.lit(split).cast("timestamp")
+    middle = (
+        F.percentile_approx(F.col("attendance") / F.col("capacity"), 0.5, 10_000).alias("fill"),
+        F.percentile_approx("attendance", 0.5, 10_000).alias("crowd"),
     )
+    learned = rows.where(before).groupBy("game_dt_dow").agg(*middle)
+    overall = rows.where(before).agg(*middle).first()
+    found = join_small(rows.where(~before), learned, "game_dt_dow", "left")
+    by_seats = F.col("capacity") * F.coalesce("fill", F.lit(overall["fill"]).cast("double"))
+    by_crowd = F.coalesce("crowd", F.lit(overall["crowd"]).cast("long")).cast("double")
+    return found.select("game_id", F.coalesce(by_seats, by_crowd).alias("predicted_attendance"))
+
+
+def attendance_forecast(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
+    """Forecast late-season crowds from capacity and weekday."""
+    season = Season(spark, landing, as_of)
+    return attendance_forecast_frame(season.games, season.venues)
 
 
 def home_win_frame(games: DataFrame, split=LATE_SEASON_FROM) -> DataFrame:
-    """Probability of a home win from a logistic model on the neutral-site flag.
+    """Probability of a home win for every game from ``split`` on, learned from the games before it.
 
-    Results carry a home advantage but no lasting team strength (records
-    before a game do not predict its winner), so the model learns the home
-    advantage separately for home parks and neutral sites.
+    A team's strength is the log-odds of its win rate, drawn towards even by
+    ``PRIOR_GAMES``.  Logistic regression on the difference of strengths finds
+    how much they tell: next to nothing where results are chance.
     """
-    g = played(games).select(
-        "game_id",
-        "game_dt",
-        "winner",
-        F.coalesce(F.col("neutral_site").cast("double"), F.lit(0.0)).alias("neutral"),
+    rows = games.where("NOT canceled").select(
+        "game_id", "team_id", "opponent_team_id", F.coalesce("winner", F.lit(False)).cast("double").alias("won"),
+        (F.col("game_dt") < F.lit(split).cast("timestamp")).alias("known"),
     )
-    cut = as_timestamp(split)
-    train = g.where(F.col("game_dt") < cut).withColumn("label", F.col("winner").cast("double"))
-    test = g.where(F.col("game_dt") >= cut)
-    stages = [
-        VectorAssembler(inputCols=["neutral"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(test).select("game_id", vector_to_array("probability")[1].alias("p_home_win"))
-
-
-def home_win_model(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
-    """Probability that the home team wins, learned from earlier results."""
+    known = rows.where("known")
+    sides = known.select(F.col("team_id").alias("team"), "won").unionByName(
+        known.select(F.col("opponent_team_id").alias("team"), (1 - F.col("won")).alias("won"))
+    )
+    wins, losses = F.sum("won") + PRIOR_GAMES / 2, F.sum(1 - F.col("won")) + PRIOR_GAMES / 2
+    strength = sides.groupBy("team").agg(F.log(wins / losses).alias("strength"))
+    home = strength.select(F.col("team").alias("team_id"), F.col("strength").alias("home"))
+    away = strength.select(F.col("team").alias("opponent_team_id"), F.col("strength").alias("away"))
+    lead = F.coalesce("home", F.lit(0.0)) - F.coalesce("away", F.lit(0.0))
+    rated = join_small(join_small(rows, home, "team_id", "left"), away, "opponent_team_id", "left").withColumn("lead", lead)
+    data = VectorAssembler(inputCols=["lead"], outputCol="features").transform(rated)
+    model = LogisticRegression(labelCol="won", maxIter=100).fit(data.where("known"))
+    chance = 1 / (1 + F.exp(-(F.lit(float(model.intercept)) + F.lit(float(model.coefficients[0])) * F.col("lead"))))
+    return rated.where("NOT known").select("game_id", chance.alias("p_home_win"))
+
+
+def home_win_model(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
+    """Chance of a home win for late-season games."""
     return home_win_frame(Season(spark, landing, as_of).games)
 
 
@@ -159,7 +119,7 @@ def venue_clusters_frame(games: DataFrame, venues: DataFrame, k: int = VENUE_CLU
     )
 
 
-def venue_clusters(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def venue_clusters(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Cluster parks by their monthly and weekday fill-rate profiles."""
     s = Season(spark, landing, as_of)
     return venue_clusters_frame(s.games, s.venues)

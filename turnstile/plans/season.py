@@ -16,20 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from turnstile.plans import dimensions, games, hand
 from turnstile.sources import read_hand_file, read_schedule_events, read_team_docs, read_team_index
 
-# Reporting cut-off of the 2026 season report: schedule snapshots fetched
-# after this instant are not yet part of it.  Jobs take ``as_of`` to move it;
-# ``None`` means no limit.
-SEASON_REPORT_AS_OF = "2026-09-15T00:00:00Z"
-
 
 def _keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 class Season:
-    """Landed inputs of one season and the tables built from them."""
+    """Landed inputs of one season and the tables built from them.
+
+    Schedule snapshots fetched after ``as_of`` are left out; without it all count.
+    """
 
-    def __init__(self, spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF):
+    def __init__(self, spark: SparkSession, landing: str, as_of=None):
         self.spark = spark
         self.landing = landing
         self.as_of = as_of

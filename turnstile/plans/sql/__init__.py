@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from turnstile.plans.season import SEASON_REPORT_AS_OF
-
 _HERE = Path(__file__).parent
 
 
@@ -25,7 +23,7 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "season_tables")
 
 
-def reference_sql(name: str, as_of=SEASON_REPORT_AS_OF) -> str:
+def reference_sql(name: str, as_of=None) -> str:
     """Full SQL of query ``name``: the season tables followed by its final SELECT."""
     tables = (_HERE / "season_tables.sql").read_text()
     final = (_HERE / f"{name}.sql").read_text().strip()

@@ -1,22 +1,23 @@
 """The table store: idempotent loads, reloads, merges and CSV exports.
 
-Layout: one Parquet folder per table, ``<root>/<table>/gen=<n>/``.  Readers
-use the highest generation (found by partition discovery, so no data is
-read to find it).  A load appends to the current generation; a reload or a
-merge writes a complete new generation and never reads or touches the old
-files, so an interrupted reload leaves the previous tables readable, and
-nothing is ever deleted by the store.
+Layout: every write gets a folder of its own,
+``<root>/<table>/gen=<n>/load=<m>-<id>/``, and counts only once it is complete,
+so whatever a stopped run left behind is ignored.  Readers take the complete
+loads of the highest generation that has any.  A load adds to the current
+generation; a reload or a merge writes a new one, which replaces the old tables
+for readers the moment it is complete.  Files of earlier generations stay until
+someone removes them.
 
 Loads are insert-or-ignore: batch rows whose key is already stored are
 skipped (keys compare null-safely), stored rows are never updated, and new
 rows get ids continuing after the stored maximum in the batch's own id order.
-Each step is idempotent, so a load stopped midway is finished by running it
-again: rows that made it are recognised by key and not stored twice, and ids
-continue without gaps.
+A load stopped midway is finished by running it again, with the same ids.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -25,8 +26,8 @@ from turnstile import schemas
 from turnstile.functions import parse_instant
 from turnstile.operators import assign_ids
 from turnstile.plans import views
-from turnstile.plans.season import SEASON_REPORT_AS_OF, Season
-from turnstile.session import new_scratch_path
+from turnstile.plans.season import Season
+from turnstile.session import complete_folders, new_scratch_path
 
 TABLE_ORDER = ["teams", "venues", "games", "promotions", "revenue"]
 GEN = "gen"
@@ -42,32 +43,26 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _scan(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return None
+    def loads(self, table: str, gen: str = "*") -> list[str]:
+        """Folders of the complete loads of ``table``."""
+        return complete_folders(self.spark, f"{self.path(table)}/{GEN}={gen}/load=*")
 
     def generation(self, table: str) -> int:
         """Current generation of ``table`` (0 when it does not exist yet)."""
-        scan = self._scan(table)
-        if scan is None or GEN not in scan.columns:
-            return 0
-        value = scan.select(F.max(GEN)).first()[0]
-        return int(value) if value is not None else 0
+        return max((int(load.rpartition(f"/{GEN}=")[2].split("/")[0]) for load in self.loads(table)), default=0)
 
     def read(self, table: str) -> DataFrame | None:
         """The current generation of ``table`` with its declared columns, or None."""
         gen = self.generation(table)
         if gen == 0:
             return None
-        columns = schemas.TABLES[table].fieldNames()
-        return self.spark.read.parquet(self.path(table)).where(F.col(GEN) == gen).select(*columns)
+        return self.spark.read.schema(schemas.TABLES[table]).parquet(*self.loads(table, str(gen)))
 
     def write(self, table: str, rows: DataFrame, gen: int) -> None:
-        """Append ``rows`` to generation ``gen`` of ``table``."""
+        """Add ``rows`` to generation ``gen`` of ``table``, all or none of them."""
         columns = schemas.TABLES[table].fieldNames()
-        rows.select(*columns).write.mode("append").parquet(f"{self.path(table)}/{GEN}={gen}")
+        load = f"{len(self.loads(table, str(gen))):06d}-{uuid.uuid4().hex}"
+        rows.select(*columns).write.mode("errorifexists").parquet(f"{self.path(table)}/{GEN}={gen}/load={load}")
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -125,7 +120,7 @@ def load_tables(
     spark: SparkSession,
     landing: str,
     store: str | None = None,
-    as_of=SEASON_REPORT_AS_OF,
+    as_of=None,
     reload: bool = False,
 ) -> tuple[Store, list[tuple[str, int, int]]]:
     """Build and load the five tables in order (teams, venues, games, promotions, revenue).
@@ -160,23 +155,19 @@ def load_tables(
 REPORT_SCHEMA = "table_name string, rows_added bigint, rows_total bigint"
 
 
-def tables_load(spark: SparkSession, landing: str, store: str | None = None, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def tables_load(spark: SparkSession, landing: str, store: str | None = None, as_of=None) -> DataFrame:
     """Load the five tables insert-or-ignore and register the six views; rows added per table."""
     _, report = load_tables(spark, landing, store, as_of)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def full_refresh(spark: SparkSession, landing: str, store: str | None = None, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def full_refresh(spark: SparkSession, landing: str, store: str | None = None, as_of=None) -> DataFrame:
     """Landed documents -> teams, venues, checked games -> idempotent load -> six views."""
     return tables_load(spark, landing, store, as_of)
 
 
-# First and second cut-off of the incremental refresh: early June, then mid-September.
-INCREMENTAL_AS_OF = ("2026-06-01T00:00:00Z", SEASON_REPORT_AS_OF)
-
-
 def incremental_games_load(
-    spark: SparkSession, landing: str, store: str | None = None, as_ofs=INCREMENTAL_AS_OF
+    spark: SparkSession, landing: str, store: str | None = None, as_ofs=(None,)
 ) -> DataFrame:
     """Refresh the same store at successive cut-offs; returns the stored games table.
 
@@ -189,13 +180,13 @@ def incremental_games_load(
     return target.read("games")
 
 
-def reload_tables(spark: SparkSession, landing: str, store: str | None = None, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def reload_tables(spark: SparkSession, landing: str, store: str | None = None, as_of=None) -> DataFrame:
     """Rebuild all five tables from the current inputs as a fresh generation; returns stored games."""
     target, _ = load_tables(spark, landing, store, as_of, reload=True)
     return target.read("games")
 
 
-def games_upsert_latest(spark: SparkSession, landing: str, store: str | None = None, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def games_upsert_latest(spark: SparkSession, landing: str, store: str | None = None, as_of=None) -> DataFrame:
     """Merge the latest settled snapshot of each game into the stored games table.
 
     Stored games are updated by game_id and keep their id; new games get ids
@@ -276,7 +267,7 @@ def _without_id(schema):
     return StructType([f for f in schema.fields if f.name != "id"])
 
 
-def export_csv(spark: SparkSession, landing: str, out: str | None = None, as_of=SEASON_REPORT_AS_OF) -> str:
+def export_csv(spark: SparkSession, landing: str, out: str | None = None, as_of=None) -> str:
     """Export teams, venues and games (without surrogate ids) as headed CSV folders.
 
     Each export is a new generation ``<out>/<table>/gen=<n>`` that replaces
@@ -308,7 +299,7 @@ def read_export(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_csv_as(spark, f"{path}/{GEN}={gen}", _without_id(schemas.TABLES[table]))
 
 
-def flat_csv_export(spark: SparkSession, landing: str, out: str | None = None, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def flat_csv_export(spark: SparkSession, landing: str, out: str | None = None, as_of=None) -> DataFrame:
     """Export teams, venues and games as CSV and return the games folder read back."""
     root = export_csv(spark, landing, out, as_of)
     return read_export(spark, root, "games")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions import local_date, promo_label, ratio
 from turnstile.operators import join_small
-from turnstile.plans.season import SEASON_REPORT_AS_OF, Season
+from turnstile.plans.season import Season
 
 
 def tenants(venues: DataFrame, teams: DataFrame) -> DataFrame:
@@ -172,36 +172,36 @@ def register_views(teams, venues, games, promotions, revenue) -> list[str]:
 # ---------------------------------------------------------------- jobs over a landing folder
 
 
-def attendance_ratio_daily(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def attendance_ratio_daily(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Fill rate of every game, credited to each tenant team of its park."""
     s = Season(spark, landing, as_of)
     return attendance_ratio_daily_frame(s.games, s.venues, s.teams)
 
 
-def attendance_ratio_avg(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def attendance_ratio_avg(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Average fill rate of each park per tenant, zero crowds included."""
     s = Season(spark, landing, as_of)
     return attendance_ratio_avg_frame(s.games, s.venues, s.teams)
 
 
-def min_max_attendance_ratio(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def min_max_attendance_ratio(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Smallest and largest reported crowd per park and tenant, zero crowds excluded."""
     s = Season(spark, landing, as_of)
     return min_max_attendance_ratio_frame(s.games, s.venues, s.teams)
 
 
-def missing_attendance_data(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def missing_attendance_data(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Played games that report no crowd."""
     return missing_attendance_data_frame(Season(spark, landing, as_of).games)
 
 
-def events_and_scores(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def events_and_scores(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Each promotion with its game or games that local day."""
     s = Season(spark, landing, as_of)
     return events_and_scores_frame(s.promotions, s.games, s.venues)
 
 
-def revenue_with_attendance(spark: SparkSession, landing: str, as_of=SEASON_REPORT_AS_OF) -> DataFrame:
+def revenue_with_attendance(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Revenue of each game divided by its attendance."""
     s = Season(spark, landing, as_of)
     return revenue_with_attendance_frame(s.revenue, s.games)

@@ -25,9 +25,9 @@ from turnstile.streaming.sinks import latest_per_key, read_batches, run_to_end,
 
 def changelog_stream(spark: SparkSession, root: str) -> DataFrame:
     return (
-        spark.readStream.schema(f"{CHANGELOG_SCHEMA}, batch_id int")
+        spark.readStream.schema(f"{CHANGELOG_SCHEMA}, batch_id int, attempt string")
         .parquet(f"{root.rstrip('/')}/changes")
-        .drop("batch_id")
+        .drop("batch_id", "attempt")
     )
 
 
@@ -233,7 +233,7 @@ def stream_snapshot_dedup(spark: SparkSession, landing: str, root: str | None =
     root = (root or new_scratch_path(spark, "stream")).rstrip("/")
     stream = schedule_stream(spark, landing).drop("landing_pos")
     out = _run_update(snapshot_copies(stream), root, "snapshot_dedup")
-    rows = latest_per_key(read_batches(spark, out, DEDUP_SCHEMA), ["row_hash"])
+    rows = latest_per_key(read_batches(spark, out, DEDUP_SCHEMA), ["row_hash", "schedule_abbr", "fetched_at", "game_id"])
     return rows.select("schedule_abbr", "fetched_at", "game_id", "n_copies")
 
 

@@ -1,40 +1,34 @@
 """Idempotent micro-batch sinks.
 
-Each micro-batch is written to its own ``batch_id=<n>`` folder.  A batch that
-is replayed after a restart (its output written, its commit not yet logged)
-finds its folder present and is skipped, so no row is stored twice.  Readers
-see the folders as one table partitioned by ``batch_id``.
+Each attempt to write a micro-batch gets a folder of its own,
+``batch_id=<n>/attempt=<id>``, and counts once it is complete.  A batch that is
+replayed after a restart is skipped if a complete attempt exists, and written
+anew if the last one was stopped midway, so no row is lost or stored twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    try:
-        spark.read.parquet(f"{path}/batch_id={batch_id}")
-        return True
-    except AnalysisException:
-        return False
+from turnstile.session import complete_folders
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=<n>`` unless already written."""
-    spark = df.sparkSession
-    if batch_written(spark, path, batch_id):
-        return
-    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch's rows under ``batch_id=<n>`` unless that was done before."""
+    folder = f"{path}/batch_id={batch_id}"
+    if not complete_folders(df.sparkSession, f"{folder}/attempt=*"):
+        df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All written batches with their ``batch_id``; empty when nothing was written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    """All completely written batches with their ``batch_id``; empty when nothing was written."""
+    folders = complete_folders(spark, f"{path}/batch_id=*/attempt=*")
+    if not folders:
         return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
