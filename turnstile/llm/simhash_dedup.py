@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.arrow import map_batches, slices
 from turnstile.llm.components import component_of
+from turnstile.operators import join_small
 from turnstile.session import stage
 
 BITS = 64
@@ -133,8 +134,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     without an id are kept as they are, since they cannot be told apart.
     """
     groups = link_near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, radius)
-    heads = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"))
-    heads = stage(heads, "group-heads")
-    kept = docs.join(heads.where("times = 1"), "doc_id", "left_semi")
-    repeated = docs.join(heads.where("times > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(repeated).unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    found = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"), F.min("component_id").alias("head"))
+    # Few rows are to go, so their ids are joined rather than those that stay; whole texts then need no shuffle.
+    lost = stage(found.where("times > 1 OR doc_id <> head"), "duplicate-ids")
+    kept = join_small(docs, lost.select("doc_id"), "doc_id", "left_anti")
+    repeated = join_small(docs, lost.where("doc_id = head").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(repeated).select(*docs.columns)
