@@ -85,7 +85,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     touched = join_small(grams, item_places, "shingle").select("doc_id", F.struct(start.alias("start"), "length").alias("window"))
     by_doc = stage(touched.groupBy("doc_id").agg(F.collect_set("window").alias("windows")), "benchmark-touched")
 
-    words = texts.join(by_doc, "doc_id").select("doc_id", "windows", word_hashes(F.col("text")).alias("words"))
+    # The few documents concerned are picked by their ids first, so that no other text is shuffled.
+    concerned = join_small(texts, by_doc.select("doc_id"), "doc_id", "left_semi")
+    words = concerned.join(by_doc, "doc_id").select("doc_id", "windows", word_hashes(F.col("text")).alias("words"))
     cut = F.transform("windows", lambda w: F.struct(w["start"].alias("start"), F.slice("words", w["start"] + 1, w["length"]).alias("words")))
     # The size is selected so that the words are worked out once for a row, not once for each window.
     windows = words.select("doc_id", F.size("words").alias("total"), F.explode(cut).alias("window"))
@@ -117,4 +119,5 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns stay."""
-    return docs.join(benchmark_matches(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = stage(benchmark_matches(docs, items).select("doc_id").distinct(), "benchmark-leaks")
+    return join_small(docs, found, "doc_id", "left_anti").select(*docs.columns)
