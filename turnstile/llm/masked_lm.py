@@ -37,8 +37,11 @@ HIDDEN_SHARE = 8
 BATCH = 512
 PASSES = 2
 LEARNING_RATE = 0.02
-# Words scored at a time; bounds the table of probabilities.
-SCORED = 8192
+# Words scored at a time, so few that their table of probabilities stays in a core's cache.
+SCORED = 512
+# Logits up to this size need no shift before ``exp``; the sum of a row is taken as a product with ones, which is faster.
+LARGEST_LOGIT = 60
+ONES = np.ones(CLASSES, np.float32)
 NAMES = ["doc_id", "n_words", "log_likelihood"]
 
 
@@ -86,24 +89,30 @@ class Network:
         self.context, self.output, self.bias = (p.reshape(s) for p, s in zip(parts, self.SHAPES, strict=True))
         self.speed = np.zeros_like(self.weights)
 
-    def log_probabilities(self, classes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the words at ``at``: hidden layer, and the log-probability of every class."""
-        around = np.stack([classes[at + k] for k in self.OFFSETS])
+    def logits(self, classes: np.ndarray, at: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """For the words at ``at``: the classes around them, the hidden layer, and every class's logit, small enough for ``exp``."""
+        around = [classes[at + k] for k in self.OFFSETS]
         hidden = np.tanh(sum(self.context[i][row] for i, row in enumerate(around)))
-        logits = hidden @ self.output + self.bias
-        logits -= logits.max(1, keepdims=True)
-        return around, hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
+        logits = hidden @ self.output
+        logits += self.bias
+        if max(logits.max(), -logits.min()) > LARGEST_LOGIT:
+            logits -= logits.max(1, keepdims=True)
+        return around, hidden, logits
 
     def learn(self, classes: np.ndarray, at: np.ndarray) -> None:
         """One step of gradient descent with rates that adapt to each weight (RMSProp)."""
-        around, hidden, log_p = self.log_probabilities(classes, at)
-        error = np.exp(log_p)
-        error[np.arange(len(at)), classes[at]] -= 1
+        around, hidden, error = self.logits(classes, at)
+        np.exp(error, out=error)
+        error /= (error @ ONES)[:, None]
+        rows = np.arange(len(at))
+        error[rows, classes[at]] -= 1
         error /= len(at)
         inner = (error @ self.output.T) * (1 - hidden**2)
         context = np.zeros_like(self.context)
         for i, row in enumerate(around):
-            np.add.at(context[i], row, inner)
+            seen = np.zeros((len(at), CLASSES), np.float32)
+            seen[rows, row] = 1
+            context[i] = seen.T @ inner
         gradient = np.concatenate([context.ravel(), (hidden.T @ error).ravel(), error.sum(0)])
         self.speed *= 0.95
         self.speed += 0.05 * gradient**2
@@ -114,7 +123,10 @@ class Network:
         total, n = 0.0, len(classes) - 2 * SIDE
         for start in range(SIDE, SIDE + n, SCORED):
             at = np.arange(start, min(start + SCORED, SIDE + n))
-            total += float(self.log_probabilities(classes, at)[2][np.arange(len(at)), classes[at]].sum(dtype=np.float64))
+            logits = self.logits(classes, at)[2]
+            own = logits[np.arange(len(at)), classes[at]]
+            np.exp(logits, out=logits)
+            total += float((own - np.log(logits @ ONES)).sum(dtype=np.float64))
         return total
 
 
