@@ -55,10 +55,6 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def ship_with_tasks(module) -> None:
     """Send ``module``'s functions to Python workers by value.
 

@@ -27,7 +27,7 @@ from turnstile.functions import join_notes, local_iso, local_weekday
 from turnstile.operators import DataCheckError
 from turnstile.plans import games as gb
 from turnstile.plans.season import Season
-from turnstile.session import new_scratch_path, ship_with_tasks, shuffle_partitions
+from turnstile.session import new_scratch_path, ship_with_tasks
 from turnstile.sources.landing import landing_position
 from turnstile.streaming.sinks import read_batches, run_to_end, write_batch
 
@@ -83,9 +83,10 @@ def schedule_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     )
 
 
-# Games are grouped into this many hash buckets per shuffle partition; one
-# state function call handles all games of a bucket with vectorised pandas.
-BUCKETS_PER_PARTITION = 16
+# Games are grouped into this many hash buckets; one state function call
+# handles all games of a bucket with vectorised pandas.  Stored state is keyed
+# by the bucket, so the number must not depend on the session's settings.
+STATE_BUCKETS = 512
 
 
 def _ranked_best(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -163,8 +164,7 @@ def ingest(
     root = (root or new_scratch_path(spark, "stream")).rstrip("/")
     season = Season(spark, landing, None)
     cands = candidate_stream(schedule_stream(spark, landing, max_files_per_trigger), season)
-    buckets = shuffle_partitions(spark) * BUCKETS_PER_PARTITION
-    bucket = F.pmod(F.xxhash64("game_id"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64("game_id"), F.lit(STATE_BUCKETS))
     changes = cands.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
         keep_first_snapshot, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
