@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -167,6 +168,26 @@ def test_language_model_prefers_words_in_their_usual_order(spark):
     assert found[0] > found[-1] + 1
 
 
+@pytest.mark.parametrize("common", [masked_lm.COMMON, 200])
+def test_language_model_tells_rare_words_of_one_ending_apart(spark, monkeypatch, common):
+    monkeypatch.setattr(masked_lm, "COMMON", common)
+    # Made-up words: 200 frequent ones, and others that share the ending "zz".
+    usual = " ".join(f"w{i % 200}" for i in range(600))
+    texts = [usual + " " + " ".join(["fizz"] * 2 + ["buzz"]) for _ in range(20)]
+    ends = [(-1, "fizz buzz fizz"), (-2, "qzz\u00a0BUZZ fizz")]
+    docs = spark.createDataFrame([*enumerate(texts), *ends], "doc_id long, text string")
+    found = {row.doc_id: row for row in masked_lm.score_texts(docs).where("doc_id < 0").collect()}
+    assert {row.n_words for row in found.values()} == {3}
+    # The classes are the same, so the scores differ by the counts of "fizz" (43 in all) and "qzz" (1) alone.
+    assert found[-1].log_likelihood - found[-2].log_likelihood == pytest.approx(math.log(43 / 1), abs=1e-4)
+
+
+def test_endings_are_numbered_alike_inside_and_outside_of_tasks(spark):
+    words = ["a", "é", "ab", "naïve", "日本語", "x\U0001f600", "\U0001f600"]
+    counts = masked_lm.word_counts(spark.createDataFrame([(" ".join(words),)], "text string")).collect()
+    assert {row.word: row.ending for row in counts} == {word: masked_lm.Vocabulary.ending(word) for word in words}
+
+
 def test_language_model_handles_odd_rows(spark):
     found = masked_lm.score_texts(odd_documents(spark)).collect()
     assert len(found) == len(odd_texts())

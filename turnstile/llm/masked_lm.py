@@ -1,10 +1,14 @@
 """Language-model scores by masked pseudo-likelihood.
 
-A small network predicts a word from the two words on either side.  Words are
-classes: the most frequent words of the corpus have their own, all others share
-a class with words of the same ending.  A document's score is the sum of the
-log-probabilities that the network gives each of its words while that word is
-hidden.
+A small network predicts a word's class from the two words on either side.  The
+most frequent words of the corpus have a class of their own, all others share
+one with words of the same ending.  The chance of a word is that of its class
+times the word's share of the class, which is known for every word of the
+corpus.  A document's score is the sum of the log-probabilities of its words,
+each hidden in turn.
+
+Shares of common words are sent to every task.  The many rare words, whose
+number grows with the corpus, are joined with the table of word counts instead.
 
 Training visits the whole corpus.  Word counts come from one distributed
 aggregation over every text.  Then every partition trains a copy of the network
@@ -16,12 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from math import log
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from turnstile.llm.arrow import map_batches, slices
@@ -30,6 +34,10 @@ from turnstile.session import stage
 FREQUENT = 191
 ENDINGS = 64
 CLASSES = 1 + FREQUENT + ENDINGS  # class 0 stands for what lies beyond a text's ends; a byte holds any
+# So many of the most frequent words are looked up inside tasks, all others by a join.
+COMMON = 50_000
+# Log-shares are summed as whole multiples of 1 / UNIT, so that the order of a sum does not change it.
+UNIT = 2**32
 SIDE = 2
 WIDTH = 16
 # One word in so many is hidden in training, and how many are learned from at once.
@@ -42,36 +50,72 @@ SCORED = 512
 # Logits up to this size need no shift before ``exp``; the sum of a row is taken as a product with ones, which is faster.
 LARGEST_LOGIT = 60
 ONES = np.ones(CLASSES, np.float32)
-NAMES = ["doc_id", "n_words", "log_likelihood"]
+NAMES = ["row", "doc_id", "n_words", "log_likelihood"]
+# What ``str.split`` takes for white space.
+BLANKS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word``, ``n``: how often each word of white-space-separated text occurs in the corpus."""
-    words = F.explode(F.split(F.lower("text"), r"\s+")).alias("word")
-    return docs.select(words).where("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """``word``, ``n``, ``ending``: how often each word of white-space-separated text occurs, and the number of its ending."""
+    words = docs.select(F.explode(F.split("text", BLANKS)).alias("word")).where("word <> ''")
+    ending = F.crc32(F.encode(F.substring("word", -2, 2), "UTF-8")) % ENDINGS
+    # A word of one letter is its own ending.
+    ending = F.when(F.length("word") < 2, F.crc32(F.encode("word", "UTF-8")) % ENDINGS).otherwise(ending)
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).withColumn("ending", ending.cast("int"))
 
 
 @dataclass
 class Vocabulary:
-    own: dict[str, int]
-
-    def __post_init__(self) -> None:
-        self.memo: dict[str, int] = {}
+    """The common words, most frequent first, and the log of each one's share of its class."""
 
-    def class_of(self, word: str) -> int:
-        found = self.own.get(word)
-        return 1 + FREQUENT + crc32(word[-2:].encode("utf-8", "surrogatepass")) % ENDINGS if found is None else found
+    common: list[str]
+    log_shares: np.ndarray
 
-    def encode(self, text: str) -> np.ndarray:
-        """Classes of the words of ``text``, with room for the context at both ends."""
-        memo, words = self.memo, text.lower().split()
-        if len(memo) > 500_000:
-            memo.clear()
+    def __post_init__(self) -> None:
+        # A word's code is its place among the common ones, or follows them by its ending.
+        self.places = {word: i for i, word in enumerate(self.common)}
+        self.memo = dict(self.places)
+        endings = [self.ending(word) for word in self.common[FREQUENT:]] + list(range(ENDINGS))
+        own = np.arange(min(FREQUENT, len(self.common)))
+        self.classes = np.concatenate([1 + own, 1 + FREQUENT + np.array(endings)]).astype(np.uint8)
+        self.shares = np.concatenate([self.log_shares, np.zeros(ENDINGS)])
+
+    @staticmethod
+    def ending(word: str) -> int:
+        return crc32(word[-2:].encode("utf-8", "surrogatepass")) % ENDINGS
+
+    def encode(self, text: str) -> tuple[np.ndarray, float, list[str]]:
+        """Classes of the words of ``text`` with room for the context at both ends, the common words' log-shares, and all rare words."""
+        words = text.split()
+        if len(self.memo) > 500_000 + len(self.common):
+            self.memo = dict(self.places)
+        memo = self.memo
         for word in set(words).difference(memo):
-            memo[word] = self.class_of(word)
+            memo[word] = len(self.common) + self.ending(word)
+        codes = np.fromiter(map(memo.__getitem__, words), np.int32, len(words))
         out = np.zeros(len(words) + 2 * SIDE, np.uint8)
-        out[SIDE : SIDE + len(words)] = np.fromiter(map(memo.__getitem__, words), np.uint8, len(words))
-        return out
+        out[SIDE : SIDE + len(words)] = self.classes[codes]
+        rare = np.flatnonzero(codes >= len(self.common)).tolist()
+        return out, float(self.shares[codes].sum()), [words[i] for i in rare]
+
+
+def class_totals(counts: DataFrame, frequent: list[Row]) -> list[int]:
+    """How many words of the corpus share the class of each ending; ``frequent`` ones have their own."""
+    totals = [0] * ENDINGS
+    for row in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+        totals[row["ending"]] = row["n"]
+    for row in frequent:
+        totals[row["ending"]] -= row["n"]
+    return totals
+
+
+def rare_shares(encoded: DataFrame, counts: DataFrame, totals: list[int]) -> DataFrame:
+    """``row``, ``rare``: the sum of the log-shares of a text's rare words, for every text that has any."""
+    total = F.get(F.array(*[F.lit(n).cast("long") for n in totals]), F.col("ending"))
+    # An ending that only frequent words have has no total, and no rare word asks for it.
+    shares = counts.select("word", F.round(F.log(F.try_divide("n", total)) * UNIT).cast("long").alias("share"))
+    words = encoded.select("row", F.explode("rare").alias("word"))
+    return words.join(shares, "word").groupBy("row").agg((F.sum("share") / UNIT).alias("rare"))
 
 
 class Network:
@@ -131,15 +175,21 @@ class Network:
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``classes`` (a byte for each word, and the room at both ends) of every text."""
+    """Every text's ``doc_id``, ``n_words``, ``classes`` (a byte for each word, and the room at both ends), ``common`` (log-shares) and ``rare`` (words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
-            rows = [vocabulary.encode(text).tobytes() for text in texts]
-            words = pa.array([len(row) - 2 * SIDE for row in rows], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), words, pa.array(rows, pa.binary())], ["doc_id", "n_words", "classes"])
+            classes, common, rare = zip(*map(vocabulary.encode, texts), strict=True)
+            columns = {
+                "doc_id": batch.column("doc_id"),
+                "n_words": pa.array([len(row) - 2 * SIDE for row in classes], pa.int64()),
+                "classes": pa.array([row.tobytes() for row in classes], pa.binary()),
+                "common": pa.array(common, pa.float64()),
+                "rare": pa.array(rare, pa.list_(pa.string())),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return map_batches(docs, run, "doc_id long, n_words long, classes binary")
+    return map_batches(docs, run, "doc_id long, n_words long, classes binary, common double, rare array<string>")
 
 
 def class_arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -186,18 +236,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
     more like the corpus).  A null text and one without words have the sum 0
     and no mean.  Repeated rows get equal scores.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
     counts = stage(word_counts(texts), "word-counts")
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    vocabulary = Vocabulary({row["word"]: 1 + i for i, row in enumerate(frequent)})
-    encoded = stage(encode_texts(texts, vocabulary), "encoded-texts")
+    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+    totals = class_totals(counts, common[:FREQUENT])
+    shares = [0.0] * len(common[:FREQUENT]) + [log(row["n"] / totals[row["ending"]]) for row in common[FREQUENT:]]
+    vocabulary = Vocabulary([row["word"] for row in common], np.array(shares))
+    encoded = stage(encode_texts(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
     weights = train(encoded)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(weights)
         for batch in batches:
-            scores = [network.score(classes) for classes in class_arrays(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_words"), pa.array(scores, pa.float64())], NAMES)
+            scores = np.array([network.score(classes) for classes in class_arrays(batch)]) + batch.column("common").to_numpy()
+            yield pa.RecordBatch.from_arrays([*map(batch.column, NAMES[:3]), pa.array(scores, pa.float64())], NAMES)
 
-    scored = map_batches(encoded, run, "doc_id long, n_words long, log_likelihood double")
+    by_class = map_batches(encoded.drop("rare"), run, "row long, doc_id long, n_words long, log_likelihood double")
+    scored = by_class.join(rare_shares(encoded, counts, totals), "row", "left").select(
+        "doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("rare", F.lit(0.0))).alias("log_likelihood")
+    )
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
