@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 from text_samples import no_documents, odd_documents, odd_texts, prose
 
@@ -188,6 +189,19 @@ def test_endings_are_numbered_alike_inside_and_outside_of_tasks(spark):
     assert {row.word: row.ending for row in counts} == {word: masked_lm.Vocabulary.ending(word) for word in words}
 
 
+def test_language_model_learns_from_every_word_once(spark, monkeypatch):
+    side, hidden = bytes(masked_lm.SIDE), []
+    texts = [side + bytes(range(start, start + n)) + side for start, n in ((1, 9), (10, 0), (10, 1), (11, 30))]
+
+    def in_this_process(df, run, schema):
+        return spark.createDataFrame(pa.Table.from_batches(run(iter(df.toArrow().to_batches()))))
+
+    monkeypatch.setattr(masked_lm, "map_batches", in_this_process)
+    monkeypatch.setattr(masked_lm.Network, "learn", lambda self, classes, at: hidden.extend(classes[at].tolist()))
+    masked_lm.train(spark.createDataFrame([(bytearray(text),) for text in texts], "classes binary"))
+    assert sorted(hidden) == list(range(1, 41))
+
+
 def test_language_model_handles_odd_rows(spark):
     found = masked_lm.score_texts(odd_documents(spark)).collect()
     assert len(found) == len(odd_texts())

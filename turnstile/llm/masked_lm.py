@@ -12,8 +12,9 @@ number grows with the corpus, are joined with the table of word counts instead.
 
 Training visits the whole corpus.  Word counts come from one distributed
 aggregation over every text.  Then every partition trains a copy of the network
-on the documents it holds, hiding one word in eight of each, and the copies are
-averaged by the words they saw; a second pass starts from that average.
+on the documents it holds, and the copies are averaged by the words they saw; a
+second pass starts from that average.  The first pass hides every other word of a
+text and the second pass the rest, so each word is learned from once.
 """
 
 from __future__ import annotations
@@ -40,8 +41,7 @@ COMMON = 50_000
 UNIT = 2**32
 SIDE = 2
 WIDTH = 16
-# One word in so many is hidden in training, and how many are learned from at once.
-HIDDEN_SHARE = 8
+# How many hidden words are learned from at once, and the passes over which all words are hidden once.
 BATCH = 512
 PASSES = 2
 LEARNING_RATE = 0.02
@@ -196,6 +196,12 @@ def class_arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(row.as_buffer(), np.uint8).astype(np.int32) for row in batch.column("classes")]
 
 
+def hidden_words(texts: list[np.ndarray], turn: int) -> np.ndarray:
+    """Places, in the joined ``texts``, of the words that pass ``turn`` hides: every word in exactly one of the passes."""
+    ends = np.cumsum([len(classes) for classes in texts])
+    return np.concatenate([np.arange(end - len(classes) + SIDE + turn, end - SIDE, PASSES) for classes, end in zip(texts, ends, strict=True)])
+
+
 def train(encoded: DataFrame) -> np.ndarray:
     """Weights of the network after ``PASSES`` passes over all ``encoded`` texts."""
     weights: np.ndarray | None = None
@@ -205,10 +211,9 @@ def train(encoded: DataFrame) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
             network, seen = Network(start), 0
             for batch in batches:
-                classes = np.concatenate(class_arrays(batch))
-                hidden = np.arange(SIDE + turn, len(classes) - SIDE, HIDDEN_SHARE)
-                hidden = hidden[classes[hidden] > 0]
-                order = np.random.default_rng(turn).permutation(hidden)
+                texts = class_arrays(batch)
+                classes = np.concatenate(texts)
+                order = np.random.default_rng(turn).permutation(hidden_words(texts, turn))
                 for at in range(0, len(order), BATCH):
                     network.learn(classes, order[at : at + BATCH])
                 seen += len(order)
