@@ -35,7 +35,7 @@ from turnstile.session import stage
 FREQUENT = 191
 ENDINGS = 64
 CLASSES = 1 + FREQUENT + ENDINGS  # class 0 stands for what lies beyond a text's ends; a byte holds any
-# So many of the most frequent words are looked up inside tasks, all others by a join.
+# At most so many further words, the next most frequent, are looked up inside tasks, and all others by a join.
 COMMON = 50_000
 # Log-shares are summed as whole multiples of 1 / UNIT, so that the order of a sum does not change it.
 UNIT = 2**32
@@ -66,7 +66,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """The common words, most frequent first, and the log of each one's share of its class."""
+    """The common words, the ``FREQUENT`` ones first, and the log of each one's share of its class."""
 
     common: list[str]
     log_shares: np.ndarray
@@ -99,6 +99,22 @@ class Vocabulary:
         return out, float(self.shares[codes].sum()), [words[i] for i in rare]
 
 
+def common_words(counts: DataFrame) -> list[Row]:
+    """The ``FREQUENT`` words, and then at most ``COMMON`` others that occur most often.
+
+    The others are found by the least count that few enough words reach, as a
+    sorted limit would send that many rows of every partition to the driver.
+    """
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    own, least, reached = {row["word"] for row in frequent}, None, 0
+    for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        reached += words
+        if reached > COMMON:
+            break
+        least = n
+    return frequent + [row for row in counts.where(F.col("n") >= F.lit(least).cast("long")).collect() if row["word"] not in own]
+
+
 def class_totals(counts: DataFrame, frequent: list[Row]) -> list[int]:
     """How many words of the corpus share the class of each ending; ``frequent`` ones have their own."""
     totals = [0] * ENDINGS
@@ -243,7 +259,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
     counts = stage(word_counts(texts), "word-counts")
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+    common = common_words(counts)
     totals = class_totals(counts, common[:FREQUENT])
     shares = [0.0] * len(common[:FREQUENT]) + [log(row["n"] / totals[row["ending"]]) for row in common[FREQUENT:]]
     vocabulary = Vocabulary([row["word"] for row in common], np.array(shares))
