@@ -90,16 +90,29 @@ def test_settled_boundary_and_as_of(spark, lookups):
     assert [r.game_id for r in build(spark, rows, lookups, as_of="2023-04-30T00:00:00Z")] == [1]
 
 
-def test_earliest_snapshot_wins_and_ties_take_later_row(spark, lookups):
+def test_earliest_snapshot_wins_and_ties_take_first_landed_row(spark, lookups):
     rows = [
         ("HOM", at("2023-04-05T00:00:00"), played(1, 5, 3, attendance=900)),
-        ("HOM", at("2023-04-03T00:00:00"), played(1, 5, 3, attendance=700)),
         ("HOM", at("2023-04-03T00:00:00"), played(1, 5, 3, attendance=800)),
+        ("HOM", at("2023-04-03T00:00:00"), played(1, 5, 3, attendance=700)),
     ]
     (row,) = build(spark, rows, lookups)
     assert row.attendance == 800 and row.id == 1
 
 
+def test_ties_go_to_first_file_then_last_competition(spark, lookups):
+    sides = [side(10, "HOM", "home", 5), side(20, "AWY", "away", 3)]
+    twice = event(1, "2023-04-02T01:40Z", [comp(n, "Home Park", sides) for n in (500, 600)])
+    fetched = at("2023-04-03T00:00:00")
+    landed = snapshots(spark, [("HOM", fetched, played(1, 5, 3, attendance=400)), ("HOM", fetched, twice)])
+    # The second row lies in a file whose name sorts first.
+    file = F.when(F.col("landing_pos.row") == 0, "part-2").otherwise("part-1")
+    landed = landed.withColumn("landing_pos", F.col("landing_pos").withField("file", file))
+    (first,) = games.games_build(landed, *lookups).collect()
+    (last,) = games.games_build(landed, *lookups, latest=True).collect()
+    assert (first.attendance, last.attendance) == (600, 400)
+
+
 def test_ids_follow_first_fetch_then_game_id(spark, lookups):
     rows = [
         ("HOM", at("2023-04-04T00:00:00"), played(7, 1, 0)),

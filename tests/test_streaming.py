@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -10,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.plans import builds, reports
+from turnstile.plans import builds, reports, views
+from turnstile.plans import games as gb
 from turnstile.plans.season import Season
 from turnstile.streaming import derived, ingest
 
@@ -61,12 +63,22 @@ def test_ingest_resumes_from_checkpoint(spark, small):
     assert _same(ingest.current_games(spark, root), builds.games_build(spark, landing, as_of=None).drop("id"))
 
 
-def test_derived_streams_match_batch(spark, shuffled):
+def test_derived_streams_match_batch_despite_leftovers(spark, shuffled):
     season = Season(spark, shuffled, None)
     games = season.games
-    standings = derived.stream_team_standings(spark, shuffled)
+    root = ingest.ingest(spark, shuffled, max_files_per_trigger=1)
+    # What a stopped write leaves: a part file that the sink's log does not name.
+    part = max(glob.glob(f"{root}/changes/*.parquet"), key=os.path.getsize)
+    shutil.copy(part, f"{root}/changes/part-99999-stopped.parquet")
+    assert _same(ingest.current_games(spark, root), games.drop("id"))
+    standings = derived.stream_team_standings(spark, shuffled, root)
     assert _same(standings, reports.team_standings_frame(games, season.teams))
-    venue_day = derived.stream_venue_day_attendance(spark, shuffled)
+    matches = derived.stream_promotion_matches(spark, shuffled, root)
+    assert _same(matches, views.events_and_scores_frame(season.promotions, games, season.venues))
+    home = gb.candidates(gb.settled_snapshots(season.schedule_events, season.team_abbrs)).where("home")
+    seen = home.groupBy("game_id").agg(F.min("fetched_at").alias("seen")).groupBy(F.to_date("seen").alias("day"))
+    assert _same(derived.stream_new_results_per_day(spark, shuffled, root), seen.agg(F.count(F.lit(1)).alias("n_games")))
+    venue_day = derived.stream_venue_day_attendance(spark, shuffled, root)
     expected = games.groupBy("venue_id", F.to_date(F.substring("game_dt_local", 1, 10)).alias("local_date")).agg(
         F.count(F.lit(1)).alias("n_games"), F.sum("attendance").cast("bigint").alias("total_attendance")
     )

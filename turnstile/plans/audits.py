@@ -228,7 +228,7 @@ def zone_coverage_audit_frame(venues: DataFrame, venue_zones: DataFrame, known:
 def zone_coverage_audit(spark: SparkSession, landing: str) -> DataFrame:
     """Venues without exactly one usable zone listing, and listings naming no venue."""
     s = Season(spark, landing, None)
-    return zone_coverage_audit_frame(s.venues, s.hand("venue_zones"), dimensions.known_zones(spark))
+    return zone_coverage_audit_frame(s.unnumbered_venues, s.hand("venue_zones"), dimensions.known_zones(spark))
 
 
 def roster_coverage_audit_frame(
@@ -257,7 +257,7 @@ def roster_coverage_audit_frame(
 def roster_coverage_audit(spark: SparkSession, landing: str) -> DataFrame:
     """Rostered teams without documents, documents or schedules off the roster, mismatched abbreviations."""
     s = Season(spark, landing, None)
-    return roster_coverage_audit_frame(s.roster, s.team_docs, s.teams, s.schedule_events)
+    return roster_coverage_audit_frame(s.roster, s.team_docs, s.unnumbered_teams, s.schedule_events)
 
 
 def competitor_shape_audit_frame(cands: DataFrame) -> DataFrame:
@@ -301,7 +301,7 @@ def orphan_reference_audit_frame(teams, venues, games, promotions, revenue) -> D
 def orphan_reference_audit(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """References between the loaded tables that point nowhere."""
     s = Season(spark, landing, as_of)
-    return orphan_reference_audit_frame(s.teams, s.venues, s.games, s.promotions, s.revenue)
+    return orphan_reference_audit_frame(s.unnumbered_teams, s.unnumbered_venues, s.unnumbered_games, s.promotions, s.revenue)
 
 
 def promotions_without_game_frame(promotions: DataFrame, games: DataFrame) -> DataFrame:
@@ -349,7 +349,7 @@ def promotions_without_game_frame(promotions: DataFrame, games: DataFrame) -> Da
 def promotions_without_game(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Promotions that match no game of their team on their local date."""
     s = Season(spark, landing, as_of)
-    return promotions_without_game_frame(s.promotions, s.games)
+    return promotions_without_game_frame(s.promotions, s.unnumbered_games)
 
 
 def shared_park_tenants_frame(venues: DataFrame, teams: DataFrame) -> DataFrame:
@@ -364,7 +364,7 @@ def shared_park_tenants_frame(venues: DataFrame, teams: DataFrame) -> DataFrame:
 def shared_park_tenants(spark: SparkSession, landing: str) -> DataFrame:
     """Parks that are home to two or more teams."""
     s = Season(spark, landing)
-    return shared_park_tenants_frame(s.venues, s.teams)
+    return shared_park_tenants_frame(s.unnumbered_venues, s.unnumbered_teams)
 
 
 def venue_capacity_history_frame(records: DataFrame) -> DataFrame:

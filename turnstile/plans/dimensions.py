@@ -133,10 +133,14 @@ def venue_records(team_docs: DataFrame, roster: DataFrame, hand_venues: DataFram
 VENUE_COLUMNS = ["venue_id", "name", "capacity", "indoor", "grass", "city", "state", "zipcode"]
 
 
+def venue_rows(records: DataFrame) -> DataFrame:
+    """The first record of each venue id, not yet numbered."""
+    return first_per_key(records, ["venue_id"], RECORD_ORDER).select(*RECORD_ORDER, *VENUE_COLUMNS)
+
+
 def venues_build(records: DataFrame) -> DataFrame:
     """The venues table: the first record of each venue id, ids in record order."""
-    kept = first_per_key(records, ["venue_id"], RECORD_ORDER)
-    return assign_ids(kept.select(*RECORD_ORDER, *VENUE_COLUMNS), RECORD_ORDER).select("id", *VENUE_COLUMNS)
+    return assign_ids(venue_rows(records), RECORD_ORDER).select("id", *VENUE_COLUMNS)
 
 
 def venue_name_lookup(records: DataFrame) -> DataFrame:

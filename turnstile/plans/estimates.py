@@ -38,7 +38,7 @@ def approx_attendance_quantiles_frame(games: DataFrame) -> DataFrame:
 
 def approx_attendance_quantiles(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of reported crowds per park."""
-    return approx_attendance_quantiles_frame(Season(spark, landing, as_of).games)
+    return approx_attendance_quantiles_frame(Season(spark, landing, as_of).unnumbered_games)
 
 
 def approx_distinct_games_per_venue_frame(schedule_events: DataFrame) -> DataFrame:
@@ -63,4 +63,4 @@ def sampled_venue_mean_attendance_frame(games: DataFrame, fraction: float = SAMP
 
 def sampled_venue_mean_attendance(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Each park's mean reported crowd estimated from a ten percent Bernoulli sample of games."""
-    return sampled_venue_mean_attendance_frame(Season(spark, landing, as_of).games)
+    return sampled_venue_mean_attendance_frame(Season(spark, landing, as_of).unnumbered_games)

@@ -6,7 +6,8 @@ schedule was fetched; earlier snapshots show the game unplayed and are
 ignored.  From each settled competition of a rostered schedule comes a
 *candidate*: the competitor whose abbreviation is the schedule's is the team,
 the other the opponent.  Home-side candidates become game rows: per game the
-earliest-fetched one wins (ties keep the later competition in the array).
+earliest-fetched one wins; ties go to the row that landed first (file, then
+row), and within it to the last competition.
 
 Before anything is written the build checks every settled rostered
 competition, home and away alike: its venue name must match a venue record,
@@ -136,31 +137,30 @@ def with_venue_and_zone(cands: DataFrame, name_lookup: DataFrame, zone_lookup: D
     return zoned.withColumn("zone_ok", F.coalesce(F.col("zone_known"), F.lit(False))).drop("zone_known")
 
 
-def candidate_order(latest: bool) -> Column:
-    """Sort key whose maximum is the winning candidate.
+def candidate_order(latest: bool = False) -> Column:
+    """Sort key of a game's candidates: the first one wins, or with ``latest`` the last one.
 
-    Earliest fetch wins (``latest``: latest fetch); equal fetch instants go to
-    the later landing row, then the later competition in the array.
+    Candidates are ordered by fetch, then by landing row (file, then row).
+    Within a row the last competition wins either way.
     """
-    micros = F.unix_micros(F.col("fetched_at"))
     return F.struct(
-        (micros if latest else -micros).alias("o_fetch"),
+        F.unix_micros(F.col("fetched_at")).alias("o_fetch"),
         F.col("landing_pos.file").alias("o_file"),
         F.col("landing_pos.row").alias("o_row"),
-        F.col("comp_pos").alias("o_comp"),
+        (F.col("comp_pos") if latest else -F.col("comp_pos")).alias("o_comp"),
     )
 
 
 def per_game(resolved: DataFrame, latest: bool = False) -> DataFrame:
     """Fold candidates by game_id: the winning home candidate and the check counts.
 
-    The winner is the earliest-fetched home candidate (``latest`` takes the
-    latest), ties keeping the later competition.  Check counts cover every
-    candidate, home or away.
+    The winner is the first home candidate in ``candidate_order`` (with
+    ``latest`` the last).  Check counts cover every candidate, home or away.
     """
     payload = PAYLOAD + ["venue_id", "timezone", "fetched_at"]
     ok_home = F.col("home")
-    pick = F.max(F.when(ok_home, F.struct(candidate_order(latest).alias("o"), *[F.col(c) for c in payload])))
+    wins = F.max if latest else F.min
+    pick = wins(F.when(ok_home, F.struct(candidate_order(latest).alias("o"), *[F.col(c) for c in payload])))
     checks = [
         F.sum(F.col(p).cast("int")).alias(f"n_{p}") for p in SHAPE_PROBLEMS
     ] + [
@@ -252,6 +252,20 @@ def fold_settled(
     return stage(per_game(resolved, latest=latest), "games-fold")
 
 
+def checked_games(
+    schedule_events: DataFrame,
+    team_abbrs: DataFrame,
+    name_lookup: DataFrame,
+    zone_lookup: DataFrame,
+    as_of=None,
+    latest: bool = False,
+) -> DataFrame:
+    """The rows of ``games_build`` without ``id`` but with ``first_fetch``."""
+    folded = fold_settled(schedule_events, team_abbrs, name_lookup, zone_lookup, as_of, latest)
+    check_games(folded)
+    return game_rows(folded)
+
+
 def games_build(
     schedule_events: DataFrame,
     team_abbrs: DataFrame,
@@ -266,9 +280,8 @@ def games_build(
     ``latest`` the latest settled snapshot of a game wins instead of the first.
     Raises ``DataCheckError`` when a settled rostered row breaks a rule.
     """
-    folded = fold_settled(schedule_events, team_abbrs, name_lookup, zone_lookup, as_of, latest)
-    check_games(folded)
-    return assign_ids(game_rows(folded), ["first_fetch", "game_id"]).select("id", *GAME_COLUMNS)
+    rows = checked_games(schedule_events, team_abbrs, name_lookup, zone_lookup, as_of, latest)
+    return assign_ids(rows, ["first_fetch", "game_id"]).select("id", *GAME_COLUMNS)
 
 
 __all__ = [
@@ -278,6 +291,7 @@ __all__ = [
     "as_timestamp",
     "candidates",
     "check_games",
+    "checked_games",
     "competitions",
     "fold_settled",
     "game_rows",

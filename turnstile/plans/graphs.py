@@ -60,7 +60,7 @@ def connected_schedules_frame(games: DataFrame) -> DataFrame:
 
 def connected_schedules(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Connected components of teams linked by having played each other."""
-    return connected_schedules_frame(Season(spark, landing, as_of).games)
+    return connected_schedules_frame(Season(spark, landing, as_of).unnumbered_games)
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def win_graph_rank_frame(games: DataFrame) -> DataFrame:
 
 def win_graph_rank(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """PageRank of teams on the graph of wins (each loss points from loser to winner)."""
-    return win_graph_rank_frame(Season(spark, landing, as_of).games)
+    return win_graph_rank_frame(Season(spark, landing, as_of).unnumbered_games)
 
 
 def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -245,4 +245,4 @@ def fit_logistic(pairs: DataFrame) -> DataFrame:
 
 def bradley_terry_strength(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Maximum-likelihood Bradley-Terry team strengths fitted to the season's results."""
-    return bradley_terry_frame(Season(spark, landing, as_of).games)
+    return bradley_terry_frame(Season(spark, landing, as_of).unnumbered_games)

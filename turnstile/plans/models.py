@@ -55,7 +55,7 @@ def attendance_forecast_frame(games: DataFrame, venues: DataFrame, split=LATE_SE
 def attendance_forecast(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Forecast late-season crowds from capacity and weekday."""
     season = Season(spark, landing, as_of)
-    return attendance_forecast_frame(season.games, season.venues)
+    return attendance_forecast_frame(season.unnumbered_games, season.unnumbered_venues)
 
 
 def home_win_frame(games: DataFrame, split=LATE_SEASON_FROM) -> DataFrame:
@@ -87,7 +87,7 @@ def home_win_frame(games: DataFrame, split=LATE_SEASON_FROM) -> DataFrame:
 
 def home_win_model(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Chance of a home win for late-season games."""
-    return home_win_frame(Season(spark, landing, as_of).games)
+    return home_win_frame(Season(spark, landing, as_of).unnumbered_games)
 
 
 def venue_profiles(games: DataFrame, venues: DataFrame) -> DataFrame:
@@ -122,4 +122,4 @@ def venue_clusters_frame(games: DataFrame, venues: DataFrame, k: int = VENUE_CLU
 def venue_clusters(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Cluster parks by their monthly and weekday fill-rate profiles."""
     s = Season(spark, landing, as_of)
-    return venue_clusters_frame(s.games, s.venues)
+    return venue_clusters_frame(s.unnumbered_games, s.unnumbered_venues)

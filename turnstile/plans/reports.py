@@ -612,161 +612,161 @@ def _season(spark, landing, as_of) -> Season:
 def venue_season_summary(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Season summary per park: games, cancellations, crowds, fill rate, over-capacity games."""
     s = _season(spark, landing, as_of)
-    return venue_season_summary_frame(s.games, s.venues)
+    return venue_season_summary_frame(s.unnumbered_games, s.unnumbered_venues)
 
 
 def team_standings(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Win-loss standings with runs scored and allowed, home and away."""
     s = _season(spark, landing, as_of)
-    return team_standings_frame(s.games, s.teams)
+    return team_standings_frame(s.unnumbered_games, s.unnumbered_teams)
 
 
 def home_away_split(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Each team's record and crowds split into home and away games."""
-    return home_away_split_frame(_season(spark, landing, as_of).games)
+    return home_away_split_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def head_to_head(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Record and runs of every pair of teams that met."""
-    return head_to_head_frame(_season(spark, landing, as_of).games)
+    return head_to_head_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def longest_win_streaks(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Longest run of consecutive wins of each team."""
-    return longest_win_streaks_frame(_season(spark, landing, as_of).games)
+    return longest_win_streaks_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def attendance_by_weekday(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Average reported crowd per park and local weekday."""
-    return attendance_by_weekday_frame(_season(spark, landing, as_of).games)
+    return attendance_by_weekday_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def attendance_by_month(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Home crowds per team and local calendar month."""
-    return attendance_by_month_frame(_season(spark, landing, as_of).games)
+    return attendance_by_month_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def cumulative_attendance(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Running season total of home attendance per team."""
-    return cumulative_attendance_frame(_season(spark, landing, as_of).games)
+    return cumulative_attendance_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def rolling_attendance(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Seven-game moving average of reported home crowds per team."""
-    return rolling_attendance_frame(_season(spark, landing, as_of).games)
+    return rolling_attendance_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def top_crowds_per_venue(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """The three largest crowds at each park."""
-    return top_crowds_per_venue_frame(_season(spark, landing, as_of).games)
+    return top_crowds_per_venue_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def top_games_by_attendance(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """The hundred best-attended games."""
-    return top_games_by_attendance_frame(_season(spark, landing, as_of).games)
+    return top_games_by_attendance_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def over_capacity_games(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Games that drew more than the park's listed capacity."""
     s = _season(spark, landing, as_of)
-    return over_capacity_games_frame(s.games, s.venues)
+    return over_capacity_games_frame(s.unnumbered_games, s.unnumbered_venues)
 
 
 def canceled_games(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Canceled (0-0) games with their notes."""
-    return canceled_games_frame(_season(spark, landing, as_of).games)
+    return canceled_games_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def doubleheader_days(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Home teams' days with two or more games."""
-    return doubleheader_days_frame(_season(spark, landing, as_of).games)
+    return doubleheader_days_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def promotion_lift(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """How much promotion days raise each home team's average reported crowd."""
     s = _season(spark, landing, as_of)
-    return promotion_lift_frame(s.games, s.promotions)
+    return promotion_lift_frame(s.unnumbered_games, s.promotions)
 
 
 def revenue_by_team(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Total revenue and revenue per attendee of each home team's games with revenue."""
     s = _season(spark, landing, as_of)
-    return revenue_by_team_frame(s.games, s.revenue)
+    return revenue_by_team_frame(s.unnumbered_games, s.revenue)
 
 
 def opponent_draw(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Visiting teams' draw relative to the home team's usual crowd."""
-    return opponent_draw_frame(_season(spark, landing, as_of).games)
+    return opponent_draw_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def day_night_split(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Average reported crowd of day and night games per park."""
-    return day_night_split_frame(_season(spark, landing, as_of).games)
+    return day_night_split_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def neutral_site_summary(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Games at neutral sites: how many, how well attended, how many clubs."""
     s = _season(spark, landing, as_of)
-    return neutral_site_summary_frame(s.games, s.venues)
+    return neutral_site_summary_frame(s.unnumbered_games, s.unnumbered_venues)
 
 
 def rest_days(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Days since each team's previous game."""
-    return rest_days_frame(_season(spark, landing, as_of).games)
+    return rest_days_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def series_detection(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Consecutive home games against one opponent at one park, grouped into series."""
-    return series_detection_frame(_season(spark, landing, as_of).games)
+    return series_detection_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def makeup_games(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Makeup games of postponed dates, found through the notes."""
-    return makeup_games_frame(_season(spark, landing, as_of).games)
+    return makeup_games_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def attendance_percentile_in_venue(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Percent rank of each reported crowd among its park's crowds."""
-    return attendance_percentile_in_venue_frame(_season(spark, landing, as_of).games)
+    return attendance_percentile_in_venue_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def attendance_histogram(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Reported crowds in buckets of five thousand."""
-    return attendance_histogram_frame(_season(spark, landing, as_of).games)
+    return attendance_histogram_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def attendance_anomalies(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Crowds more than three standard deviations from their park's mean."""
-    return attendance_anomalies_frame(_season(spark, landing, as_of).games)
+    return attendance_anomalies_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def league_summary(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Teams, home games and crowds per league index document."""
     s = _season(spark, landing, as_of)
-    return league_summary_frame(s.games, s.team_index)
+    return league_summary_frame(s.unnumbered_games, s.team_index)
 
 
 def weekday_month_pivot(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Mean reported crowd by local month, one column per weekday."""
-    return weekday_month_pivot_frame(_season(spark, landing, as_of).games)
+    return weekday_month_pivot_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def attendance_rollup(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Attendance totals rolled up from team-month to month to season."""
-    return attendance_rollup_frame(_season(spark, landing, as_of).games)
+    return attendance_rollup_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def fill_rate_by_zone(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Average fill rate of games by the time zone of their park."""
     s = _season(spark, landing, as_of)
-    return fill_rate_by_zone_frame(s.games, s.venues, s.zone_lookup)
+    return fill_rate_by_zone_frame(s.unnumbered_games, s.unnumbered_venues, s.zone_lookup)
 
 
 def team_game_log(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Every team's game-by-game log, home and away."""
-    return team_game_log_frame(_season(spark, landing, as_of).games)
+    return team_game_log_frame(_season(spark, landing, as_of).unnumbered_games)
 
 
 def local_date_shift_games(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Games whose local date differs from their UTC date."""
-    return local_date_shift_games_frame(_season(spark, landing, as_of).games)
+    return local_date_shift_games_frame(_season(spark, landing, as_of).unnumbered_games)

@@ -3,7 +3,8 @@
 ``Season`` reads each landed dataset once per job with its declared schema and
 memoises the builds that later steps share (roster, teams, venue records,
 lookups, games).  Small dimension results are persisted; the games table is
-staged by its build.
+staged by its build.  Jobs that return no surrogate ids take the unnumbered
+tables.
 """
 
 from __future__ import annotations
@@ -57,10 +58,13 @@ class Season:
     def teams(self) -> DataFrame:
         return _keep(dimensions.teams_build(self.team_docs, self.roster))
 
+    @cached_property
+    def unnumbered_teams(self) -> DataFrame:
+        return _keep(dimensions.team_rows(self.team_docs, self.roster).drop(*dimensions.DOC_ORDER))
+
     @cached_property
     def team_abbrs(self) -> DataFrame:
-        kept = dimensions.team_rows(self.team_docs, self.roster)
-        return _keep(kept.where("abbr is not null").select("abbr").distinct())
+        return _keep(self.unnumbered_teams.where("abbr is not null").select("abbr").distinct())
 
     @cached_property
     def venue_records(self) -> DataFrame:
@@ -70,6 +74,10 @@ class Season:
     def venues(self) -> DataFrame:
         return _keep(dimensions.venues_build(self.venue_records))
 
+    @cached_property
+    def unnumbered_venues(self) -> DataFrame:
+        return _keep(dimensions.venue_rows(self.venue_records).select(*dimensions.VENUE_COLUMNS))
+
     @cached_property
     def name_lookup(self) -> DataFrame:
         return _keep(dimensions.venue_name_lookup(self.venue_records))
@@ -85,6 +93,13 @@ class Season:
             self.schedule_events, self.team_abbrs, self.name_lookup, self.zone_lookup, self.as_of
         )
 
+    @cached_property
+    def unnumbered_games(self) -> DataFrame:
+        """The games table without ``id``, which saves a range shuffle, a sort and a write."""
+        return games.checked_games(
+            self.schedule_events, self.team_abbrs, self.name_lookup, self.zone_lookup, self.as_of
+        ).drop("first_fetch")
+
     def games_latest(self) -> DataFrame:
         return games.games_build(
             self.schedule_events, self.team_abbrs, self.name_lookup, self.zone_lookup, self.as_of, latest=True

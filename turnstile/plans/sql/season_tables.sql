@@ -114,7 +114,7 @@ home_candidates AS (
 ),
 first_home AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY fetched_at, rowno DESC, comp_pos DESC) AS rn
+        SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY fetched_at, rowno, comp_pos DESC) AS rn
         FROM home_candidates
     ) WHERE rn = 1
 ),

@@ -175,19 +175,19 @@ def register_views(teams, venues, games, promotions, revenue) -> list[str]:
 def attendance_ratio_daily(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Fill rate of every game, credited to each tenant team of its park."""
     s = Season(spark, landing, as_of)
-    return attendance_ratio_daily_frame(s.games, s.venues, s.teams)
+    return attendance_ratio_daily_frame(s.unnumbered_games, s.unnumbered_venues, s.unnumbered_teams)
 
 
 def attendance_ratio_avg(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Average fill rate of each park per tenant, zero crowds included."""
     s = Season(spark, landing, as_of)
-    return attendance_ratio_avg_frame(s.games, s.venues, s.teams)
+    return attendance_ratio_avg_frame(s.unnumbered_games, s.unnumbered_venues, s.unnumbered_teams)
 
 
 def min_max_attendance_ratio(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Smallest and largest reported crowd per park and tenant, zero crowds excluded."""
     s = Season(spark, landing, as_of)
-    return min_max_attendance_ratio_frame(s.games, s.venues, s.teams)
+    return min_max_attendance_ratio_frame(s.unnumbered_games, s.unnumbered_venues, s.unnumbered_teams)
 
 
 def missing_attendance_data(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
@@ -198,10 +198,10 @@ def missing_attendance_data(spark: SparkSession, landing: str, as_of=None) -> Da
 def events_and_scores(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Each promotion with its game or games that local day."""
     s = Season(spark, landing, as_of)
-    return events_and_scores_frame(s.promotions, s.games, s.venues)
+    return events_and_scores_frame(s.promotions, s.unnumbered_games, s.unnumbered_venues)
 
 
 def revenue_with_attendance(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     """Revenue of each game divided by its attendance."""
     s = Season(spark, landing, as_of)
-    return revenue_with_attendance_frame(s.revenue, s.games)
+    return revenue_with_attendance_frame(s.revenue, s.unnumbered_games)

@@ -1,7 +1,7 @@
 """Streaming results maintained from the games changelog.
 
-Each job reads the ingest changelog as a file stream (one folder per
-micro-batch) and keeps a running aggregate of *signed* contributions: a
+Each job reads the ingest changelog as a file stream (finished batches only)
+and keeps a running aggregate of *signed* contributions: a
 retracted game row subtracts exactly what it once added.  Results are written
 per micro-batch in update mode; the current value of a key is its row from
 the latest batch.  Every stream keeps its progress in its own checkpoint, so
@@ -24,11 +24,8 @@ from turnstile.streaming.sinks import latest_per_key, read_batches, run_to_end,
 
 
 def changelog_stream(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        spark.readStream.schema(f"{CHANGELOG_SCHEMA}, batch_id int, attempt string")
-        .parquet(f"{root.rstrip('/')}/changes")
-        .drop("batch_id", "attempt")
-    )
+    """The ingest changelog as a stream; the sink's log keeps unfinished batches out."""
+    return spark.readStream.schema(CHANGELOG_SCHEMA).parquet(f"{root.rstrip('/')}/changes")
 
 
 def _run_update(stream: DataFrame, root: str, name: str) -> str:

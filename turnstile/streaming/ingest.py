@@ -2,18 +2,18 @@
 
 The stream reads landed snapshots with a declared schema, keeps settled
 competitions of rostered schedules, resolves venue and zone against static
-lookups (broadcast behind a size check) and groups candidates by game_id into
-``applyInPandasWithState``.  The state of a game is its best home-side
-candidate so far: earliest fetch, ties to the later landing row and the later
-competition.  State is kept per hash bucket of game ids so that one Python
-call handles many games at once.  A better candidate retracts the stored row
-and inserts the new one.  Candidates that break the games build's rules are reported by the state
-function and stop the stream in the sink with an error.
+lookups (broadcast behind a size check) and keeps one state entry per game:
+the home-side candidate that wins so far, by the order of the games build.  A
+better candidate retracts the stored row and inserts the new one.
+
+The changes are appended by Spark's file sink, whose log names the files of
+finished batches only.  Whoever reads them, as a table or as a stream, sees
+every change once, whatever a stopped run left behind.  A candidate that breaks the
+rules of the games build fails its task, so its batch is never stored.
 """
 
 from __future__ import annotations
 
-import pickle
 import sys
 from collections.abc import Iterator
 
@@ -29,35 +29,16 @@ from turnstile.plans import games as gb
 from turnstile.plans.season import Season
 from turnstile.session import new_scratch_path, ship_with_tasks
 from turnstile.sources.landing import landing_position
-from turnstile.streaming.sinks import read_batches, run_to_end, write_batch
-
-ORDER = ["o_fetch", "o_file", "o_row", "o_comp"]
-ROW = [
-    "game_id",
-    "game_dt",
-    "short_name",
-    "notes",
-    "venue_id",
-    "timezone",
-    "attendance",
-    "neutral_site",
-    "team_id",
-    "team_abbr",
-    "score",
-    "opponent_team_id",
-    "opponent_team_abbr",
-    "opponent_score",
-    "fetched_at",
-]
-ROW_TYPES = (
-    "game_id bigint, game_dt timestamp, short_name string, notes string, venue_id bigint, "
-    "timezone string, attendance int, neutral_site boolean, team_id bigint, team_abbr string, "
-    "score int, opponent_team_id bigint, opponent_team_abbr string, opponent_score int, "
-    "fetched_at timestamp"
+from turnstile.streaming.sinks import run_to_end
+
+# What a candidate tells about its game, carried through the state as one JSON text.
+GAME_FACTS = (
+    "game_us bigint, short_name string, notes string, venue_id bigint, timezone string, attendance int, "
+    "neutral_site boolean, team_id bigint, team_abbr string, score int, opponent_team_id bigint, "
+    "opponent_team_abbr string, opponent_score int"
 )
-ORDER_TYPES = "o_fetch bigint, o_file string, o_row bigint, o_comp int"
-STATE_SCHEMA = "best binary"
-CHANGE_SCHEMA = f"sign int, problems bigint, {ORDER_TYPES}, {ROW_TYPES}"
+STATE_SCHEMA = "o_fetch bigint, o_file string, o_row bigint, o_comp int, facts string"
+CHANGE_SCHEMA = "game_id bigint, sign int, fetched_us bigint, facts string"
 
 # Games table columns carried by the changelog (the stored table without id).
 CHANGELOG_SCHEMA = (
@@ -83,71 +64,47 @@ def schedule_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     )
 
 
-# Games are grouped into this many hash buckets; one state function call
-# handles all games of a bucket with vectorised pandas.  Stored state is keyed
-# by the bucket, so the number must not depend on the session's settings.
-STATE_BUCKETS = 512
-
-
-def _ranked_best(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Best row per game_id: highest order key (earliest fetch, later landing row / competition)."""
-    ranked = pdf.sort_values(["game_id"] + ORDER, ascending=[True] + [False] * len(ORDER), kind="mergesort")
-    return ranked.drop_duplicates("game_id", keep="first")
-
-
-def keep_first_snapshot(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function over one bucket of games: emit -old/+new rows for games whose best improved.
-
-    The state is the bucket's current best row per game, kept as a pickled
-    frame.  Candidates with rule violations are reported as sign-0 rows.
-    """
-    pdf = pd.concat(list(frames), ignore_index=True)
-    out = []
-    bad = pdf[pdf["problems"] > 0]
-    if not bad.empty:
-        marks = bad.groupby("game_id", as_index=False)["problems"].sum()
-        marks["sign"] = 0
-        out.append(marks)
-    home = pdf[pdf["home"]]
-    if not home.empty:
-        new = _ranked_best(home[ORDER + ROW])
-        old = pickle.loads(state.get[0]) if state.exists else new.iloc[0:0]
-        both = pd.concat([old.assign(_old=True), new.assign(_old=False)], ignore_index=True)
-        best = _ranked_best(both)
-        improved = best[~best["_old"]]
-        retracted = old[old["game_id"].isin(improved["game_id"])]
-        if not improved.empty:
-            out.append(retracted.assign(sign=-1, problems=0))
-            out.append(improved.drop(columns="_old").assign(sign=1, problems=0))
-            state.update((pickle.dumps(best.drop(columns="_old").reset_index(drop=True), protocol=5),))
-    if out:
-        frame = pd.concat(out, ignore_index=True)
-        yield frame.reindex(columns=["sign", "problems"] + ORDER + ROW)
+def keep_winner(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State function of one game: emits -old and +new when a candidate beats the stored one."""
+    found = []
+    for frame in frames:
+        if frame["problems"].any():
+            raise DataCheckError(f"settled schedule rows of game {key[0]} break the games build")
+        home = frame[frame["home"]]
+        found += zip(home["o_fetch"], home["o_file"], home["o_row"], home["o_comp"], home["facts"], strict=True)
+    old = state.get if state.exists else None
+    if not found or (old and min(found)[:4] >= old[:4]):
+        return
+    new = min(found)
+    state.update(new)
+    changes = [(key[0], 1, new[0], new[4])] + ([(key[0], -1, old[0], old[4])] if old else [])
+    yield pd.DataFrame(changes, columns=["game_id", "sign", "fetched_us", "facts"])
 
 
 def candidate_stream(stream: DataFrame, season: Season) -> DataFrame:
-    """Settled rostered candidates of the stream with lookups, order key and problem count."""
+    """Settled rostered candidates of the stream: game, order key, facts, side and number of problems."""
     settled = gb.settled_snapshots(stream, season.team_abbrs, None)
     resolved = gb.with_venue_and_zone(gb.candidates(settled), season.name_lookup, season.zone_lookup)
-    order = gb.candidate_order(latest=False)
     problems = sum(
         F.col(p).cast("int") for p in gb.SHAPE_PROBLEMS
     ) + F.col("venue_id").isNull().cast("int") + (F.col("venue_id").isNotNull() & ~F.col("zone_ok")).cast("int")
-    return resolved.select(
-        order["o_fetch"].alias("o_fetch"),
-        order["o_file"].alias("o_file"),
-        order["o_row"].alias("o_row"),
-        order["o_comp"].alias("o_comp"),
+    known = resolved.withColumns({"game_us": F.unix_micros("game_dt"), "notes": join_notes(F.col("headlines"))})
+    return known.select(
+        "game_id",
         "home",
-        problems.cast("bigint").alias("problems"),
-        *[c for c in ROW if c != "notes"],
-        join_notes(F.col("headlines")).alias("notes"),
-    ).where(F.col("game_id").isNotNull())
+        problems.alias("problems"),
+        gb.candidate_order().alias("order"),
+        F.to_json(F.struct(*[part.split()[0] for part in GAME_FACTS.split(", ")])).alias("facts"),
+    ).select("game_id", "home", "problems", "order.*", "facts").where("game_id IS NOT NULL")
 
 
 def changelog_rows(changes: DataFrame) -> DataFrame:
     """Signed changelog rows with the games table's derived columns (local time, outcome)."""
-    local = changes.withColumn("game_dt_local", local_iso(F.col("game_dt"), F.col("timezone"))).withColumn(
+    told = changes.select(
+        "game_id", "sign", F.timestamp_micros("fetched_us").alias("fetched_at"), F.from_json("facts", GAME_FACTS).alias("facts")
+    ).select("game_id", "sign", "fetched_at", "facts.*")
+    told = told.withColumn("game_dt", F.timestamp_micros("game_us"))
+    local = told.withColumn("game_dt_local", local_iso(F.col("game_dt"), F.col("timezone"))).withColumn(
         "game_dt_dow", local_weekday(F.col("game_dt"), F.col("timezone"))
     )
     return gb.outcome_columns(local).select(*[c.split()[0] for c in CHANGELOG_SCHEMA.split(", ")])
@@ -162,30 +119,16 @@ def ingest(
     again with the same root resumes from the checkpoint.
     """
     root = (root or new_scratch_path(spark, "stream")).rstrip("/")
-    season = Season(spark, landing, None)
-    cands = candidate_stream(schedule_stream(spark, landing, max_files_per_trigger), season)
-    bucket = F.pmod(F.xxhash64("game_id"), F.lit(STATE_BUCKETS))
-    changes = cands.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
-        keep_first_snapshot, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    found = candidate_stream(schedule_stream(spark, landing, max_files_per_trigger), Season(spark, landing, None))
+    changes = found.groupBy("game_id").applyInPandasWithState(
+        keep_winner, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    target = f"{root}/changes"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            bad = batch.where(F.col("sign") == 0).select("game_id", "problems").limit(5).collect()
-            if bad:
-                raise DataCheckError(f"settled schedule rows break the games build: {[r.asDict() for r in bad]}")
-            write_batch(changelog_rows(batch.where(F.col("sign") != 0)), target, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_to_end(changes.writeStream.foreachBatch(sink), f"{root}/_checkpoints/ingest")
+    run_to_end(changelog_rows(changes).writeStream.format("parquet").option("path", f"{root}/changes"), f"{root}/_checkpoints/ingest")
     return root
 
 
 def read_changelog(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root.rstrip('/')}/changes", CHANGELOG_SCHEMA)
+    return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{root.rstrip('/')}/changes")
 
 
 def current_games(spark: SparkSession, root: str) -> DataFrame:
