@@ -1,10 +1,11 @@
 """Connected components of large graphs, by alternating star operations.
 
-Each round first links every node's larger neighbours to the smallest node it
-sees, then every node itself and its smaller neighbours to the smallest of
-them.  Components shrink to stars around their smallest node after few rounds,
-long chains included.  A node with many links is only ever folded by ``min``
-and joined with one row, so no group is gathered in one place.
+The large star links every node's larger neighbours to the smallest node it
+sees, the small star every node itself and its smaller neighbours to the
+smallest of them.  Components shrink to stars around their smallest node
+after few rounds, long chains included.  The links of one node are dealt over
+``SPREAD`` keys for each aggregate and join, so the many links that meet at
+the smallest node of a large component are not gathered in one place.
 """
 
 from __future__ import annotations
@@ -14,20 +15,26 @@ from pyspark.sql import functions as F
 
 from turnstile.session import stage
 
+# Tasks over which the links of one node are spread.
+SPREAD = 64
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """``links`` (``u``, ``v``) with the smallest ``v`` of each ``u`` as ``low``."""
-    return links.join(links.groupBy("u").agg(F.min("v").alias("low")), "u")
 
+def with_least(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``rows`` with the smallest ``value`` of their ``key`` as ``name``; rows without a key are left out."""
+    dealt = rows.withColumn("dealt", F.pmod(F.xxhash64(value), F.lit(SPREAD)))
+    parts = dealt.groupBy(key, "dealt").agg(F.min(value).alias(name))
+    least = parts.groupBy(key).agg(F.min(name).alias(name), F.collect_list("dealt").alias("all"))
+    return dealt.join(least.select(key, name, F.explode("all").alias("dealt")), [key, "dealt"]).drop("dealt")
 
-def _larger_to_least(edges: DataFrame) -> DataFrame:
+
+def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    found = _with_least(both).withColumn("low", F.least("u", "low")).where("v > u")
+    found = with_least(both, "u", "v", "low").withColumn("low", F.least("u", "low")).where("v > u")
     return found.select(F.col("v").alias("u"), F.col("low").alias("v"))
 
 
-def _smaller_to_least(edges: DataFrame) -> DataFrame:
-    found = _with_least(edges)
+def _small_star(edges: DataFrame) -> DataFrame:
+    found = with_least(edges, "u", "v", "low")
     return found.select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v")).where("u > v").distinct()
 
 
@@ -44,4 +51,4 @@ def component_of(edges: DataFrame) -> DataFrame:
         if mark == before or mark[0] == 0:
             return current.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = mark
-        current = stage(_smaller_to_least(_larger_to_least(current)), "links")
+        current = stage(_small_star(_large_star(current)), "links")

@@ -2,8 +2,8 @@
 
 ``tables`` is a folder of Parquet tables: ``documents`` (``doc_id``, ``text``,
 ``lang``, ``source``, ``n_chars``), ``labels`` (``doc_id``, ``quality``),
-``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``,
-``html``).  Tokenizer files come from the folder that TOKENIZER_DIR names.
+``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``,
+``html``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``).  Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from turnstile.llm import (
     line_rules,
     main_text,
     masked_lm,
+    minhash_dedup,
     packing,
     quality_knn,
     simhash_dedup,
     tokens,
+    vector_codes,
 )
 
 
@@ -97,3 +99,13 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a passage of the benchmark."""
     return decontaminate.benchmark_matches(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents linked by sharing four fifths of their four-word shingles."""
+    return minhash_dedup.link_near_duplicates(read(spark, tables, "documents"), shingle_words=4, percent=80)
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with its error."""
+    return vector_codes.compress_vectors(read(spark, tables, "embeddings"))
