@@ -7,11 +7,10 @@ whose minima agree in a whole band meet in a bucket; a pair at the similarity
 0.8 misses all buckets with a probability of 2e-9.
 
 Equal sets count once.  The pairs inside a bucket are not listed: every set is
-first compared with one member of each of its buckets, drawn anew for each
-bucket, and linked by the most similar of them, which joins large groups of
-copies.  Only pairs between different components are then compared in full.
-The signatures turn away pairs that are far from similar before any set is
-fetched.
+first compared with the most central member of each of its buckets, which joins
+large groups of copies.  Only pairs between different components are then compared.  Most of
+those are turned away by what they cannot share, the shingles that no other
+candidate has, and by their signatures, before their sets are compared.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.arrow import map_batches, slices
@@ -31,7 +30,7 @@ from turnstile.session import stage
 ROWS, BANDS = 5, 50
 # An estimate from 250 minima of a similarity of 0.8 falls this far below it with a probability of about 1e-9.
 SLACK = 0.15
-# Most similar bucket mates that every set is checked against first.
+# Most similar central members that every set is checked against first.
 FIRST_CHECKS = 2
 
 _rng = np.random.default_rng(42)
@@ -117,36 +116,48 @@ def likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return map_batches(both.select("a", "b", "minima_a", "minima_b"), run, "a long, b long, estimate double")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``pairs`` whose full shingle sets have at least ``percent`` per cent of their union in common."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = sets.select("node", "doc", "content").join(wanted, "node")
+def full_sets(nodes: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and ``shingles``, the whole set, of all ``nodes``."""
+    wanted = sets.select("node", "doc", "content").join(nodes, "node")
     texts = join_small(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), wanted, "doc")
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
         for batch, found in slices(batches):
-            data = [shingle_set(text, shingle_words).tobytes() for text in found]
+            data = [shingle_set(text, shingle_words) for text in found]
             # Of several rows with one id, only the one with this very set counts.
-            right = [xxh3_128_digest(d) == c for d, c in zip(data, batch.column("content").to_pylist(), strict=True)]
-            out = pa.RecordBatch.from_arrays([batch.column("node"), pa.array(data, pa.binary())], ["node", "shingles"])
-            yield out.filter(pa.array(right))
+            right = [xxh3_128_digest(d.tobytes()) == c for d, c in zip(data, batch.column("content").to_pylist(), strict=True)]
+            lists = pa.array([d.view(np.int64) for d in data], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), lists], ["node", "shingles"]).filter(pa.array(right))
+
+    full = map_batches(texts.select("node", "content", "text"), run, "node long, shingles array<long>")
+    return full.dropDuplicates(["node"])
 
-    full = map_batches(texts.select("node", "content", "text"), shingles, "node long, shingles binary")
-    full = stage(full.dropDuplicates(["node"]), "shingle-sets")
+
+def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` whose full shingle sets have at least ``percent`` per cent of their union in common."""
     both = pairs.select("a", "b").join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
             for i in range(batch.num_rows):
-                left, right = (np.frombuffer(batch.column(name)[i].as_py(), np.uint64) for name in ("set_a", "set_b"))
+                left, right = (batch.column(name)[i].values.to_numpy() for name in ("set_a", "set_b"))
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 similar.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    return map_batches(both.select("a", "b", "set_a", "set_b"), compare, "a long, b long")
+    return map_batches(both.select("a", "b", "set_a", "set_b"), run, "a long, b long")
+
+
+def shared_sizes(full: DataFrame) -> DataFrame:
+    """``node``, its set's ``size`` and how many of its shingles occur in ``full`` more than once (``common``)."""
+    once = full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    once = once.agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("times")).where("times = 1")
+    lone = once.groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
+    size = F.size("shingles")
+    return full.join(lone, "node", "left").select("node", size.alias("size"), (size - F.coalesce("lone", F.lit(0))).alias("common"))
 
 
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -168,29 +179,30 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     sets = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     placed = sets.select("node", F.posexplode("bands").alias("band", "bucket"))
-    draw: Column = F.xxhash64("node", "bucket")
-    mates = placed.groupBy("band", "bucket").agg(
-        F.min(F.struct(draw.alias("draw"), "node")).getField("node").alias("mate"), F.count(F.lit(1)).alias("size")
-    )
-    members = stage(placed.join(mates.where("size > 1").drop("size"), ["band", "bucket"]), "bucket-members")
-
-    def checked(pairs: DataFrame) -> DataFrame:
-        return confirmed(pairs, sets, docs, shingle_words, percent)
-
+    shared = placed.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
+    met = stage(placed.join(shared, ["band", "bucket"]), "bucket-members")
+    full = stage(full_sets(met.select("node").distinct(), sets, docs, shingle_words), "shingle-sets")
+    # Sets can only share what occurs more than once, so those with too much of their own drop out.
+    sizes = stage(shared_sizes(full).where(100 * F.col("common") >= percent * F.col("size")), "shared-sizes")
+    members = stage(met.join(sizes, "node"), "candidates")
+
+    # The member of a bucket with the least of its own stands for the text that the others were copied from.
+    central = F.max(F.struct((F.col("common") / F.col("size")).alias("share"), "node")).getField("node")
+    members = members.join(members.groupBy("band", "bucket").agg(central.alias("mate")), ["band", "bucket"])
     drawn = members.where("node <> mate").select(F.col("node").alias("a"), F.col("mate").alias("b")).distinct()
     nearest = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
     best = likely(drawn, sets, percent / 100).withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= FIRST_CHECKS)
-    links = stage(checked(stage(best, "first-pairs")), "first-links")
+    links = stage(confirmed(best, full, percent), "first-links")
 
     roots = component_of(links).withColumnRenamed("root", "part")
     named = members.join(roots, "node", "left").withColumn("part", F.coalesce("part", "node"))
     named = named.join(roots.toDF("mate", "main"), "mate", "left").withColumn("main", F.coalesce("main", "mate"))
-    named = stage(named.select("band", "bucket", "node", "part", "main"), "bucket-parts")
-    stray = named.where("part <> main").select("band", "bucket", F.col("node").alias("a"), F.col("part").alias("part_a"))
-    others = named.select("band", "bucket", F.col("node").alias("b"), F.col("part").alias("part_b"), "main")
-    across = stray.join(others, ["band", "bucket"]).where("part_a <> part_b AND (part_b = main OR a < b)")
-    rest = stage(likely(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent / 100), "other-pairs")
-    links = links.unionByName(checked(rest))
+    named = stage(named.select("band", "bucket", "node", "part", "main", "size", "common"), "bucket-parts")
+    stray = named.where("part <> main").select("band", "bucket", *[F.col(name).alias(f"{name}_a") for name in ("node", "part", "size", "common")])
+    across = stray.join(named, ["band", "bucket"]).where("part_a <> part AND (part = main OR node_a < node)")
+    enough = (100 + percent) * F.least("common_a", "common") >= percent * (F.col("size_a") + F.col("size"))
+    across = across.where(enough).select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
+    links = links.unionByName(confirmed(likely(across, sets, percent / 100), full, percent))
 
     parts = sets.select("content", "node").join(component_of(links), "node", "left")
     parts = parts.select("content", F.coalesce("root", "node").alias("part"))
