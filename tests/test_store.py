@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from turnstile.plans import builds, store
+from turnstile.sources import files
 
 
 def _same(a, b) -> bool:
@@ -44,23 +46,28 @@ def test_reload_rebuilds_ids_from_one(spark, small):
     store.incremental_games_load(spark, small, root, as_ofs=("2026-06-01T00:00:00Z",))
     reloaded = store.reload_tables(spark, small, root)
     assert _same(reloaded, builds.games_build(spark, small))
+    for table in store.TABLE_ORDER:
+        assert len([name for name in os.listdir(f"{root}/{table}") if name.startswith("gen=")]) == 1
 
 
 def test_upsert_keeps_ids_and_is_idempotent(spark, small):
     root = tempfile.mkdtemp(prefix="store-")
-    once = store.games_upsert_latest(spark, small, root)
+    once = sorted(store.games_upsert_latest(spark, small, root).collect())
     twice = store.games_upsert_latest(spark, small, root)
-    assert _same(once, twice)
+    assert sorted(twice.collect()) == once
     built = builds.games_build(spark, small)
-    assert _same(once.select("id", "game_id"), built.select("id", "game_id"))
+    assert _same(twice.select("id", "game_id"), built.select("id", "game_id"))
 
 
 def test_csv_export_round_trips(spark, small):
     out = tempfile.mkdtemp(prefix="export-")
-    back = store.flat_csv_export(spark, small, out)
-    assert _same(back, builds.games_build(spark, small).drop("id"))
-    again = store.flat_csv_export(spark, small, out)
-    assert _same(again, back)
+    expected = builds.games_build(spark, small).drop("id")
+    assert _same(store.flat_csv_export(spark, small, out), expected)
+    assert _same(store.flat_csv_export(spark, small, out), expected)
+    # Reading the plain folder gives one export, and so does a stop just before the new one was in place.
+    assert files.read_headed_csv(spark, f"{out}/games", expected.columns).count() == expected.count()
+    os.rename(f"{out}/games", f"{out}/_replaced/games-000009")
+    assert _same(store.read_export(spark, out, "games"), expected)
 
 
 def test_leftovers_of_stopped_writes_are_ignored(spark, small):

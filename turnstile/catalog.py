@@ -5,7 +5,7 @@ Used by the command line (``python -m turnstile``) and the test suite.
 
 from __future__ import annotations
 
-from turnstile.plans import audits, builds, estimates, graphs, models, reports, store, views
+from turnstile.plans import archive, audits, builds, estimates, graphs, models, reports, store, views
 from turnstile.streaming import derived, ingest
 
 JOBS = {
@@ -16,6 +16,10 @@ JOBS = {
     "promotions_load": builds.promotions_load,
     "revenue_load": builds.revenue_load,
     "schedule_flatten": builds.schedule_flatten,
+    "away_side_recovery": builds.away_side_recovery,
+    "season_archive": archive.season_archive,
+    "schedule_compaction": archive.schedule_compaction,
+    "attendance_pace": archive.attendance_pace,
 }
 JOBS.update({name: getattr(views, name) for name in views.VIEW_NAMES})
 JOBS.update(
@@ -64,6 +68,8 @@ JOBS.update(
         "reload_tables": store.reload_tables,
         "games_upsert_latest": store.games_upsert_latest,
         "flat_csv_export": store.flat_csv_export,
+        "feed_files_refresh": store.feed_files_refresh,
+        "csv_tables_load": store.csv_tables_load,
     }
 )
 JOBS.update(

@@ -35,6 +35,12 @@ def games_build(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
     return Season(spark, landing, as_of).games
 
 
+def away_side_recovery(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
+    """Played games that the games table misses because only the away team's schedule was fetched after they ended."""
+    s = Season(spark, landing, as_of)
+    return games.away_side_games(s.schedule_events, s.team_abbrs, s.name_lookup, s.zone_lookup, as_of)
+
+
 def promotions_load(spark: SparkSession, landing: str) -> DataFrame:
     """The promotions table from the hand-kept file, first listing per key winning."""
     return Season(spark, landing).promotions

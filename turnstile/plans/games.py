@@ -151,11 +151,12 @@ def candidate_order(latest: bool = False) -> Column:
     )
 
 
-def per_game(resolved: DataFrame, latest: bool = False) -> DataFrame:
+def per_game(resolved: DataFrame, *more: Column, latest: bool = False) -> DataFrame:
     """Fold candidates by game_id: the winning home candidate and the check counts.
 
     The winner is the first home candidate in ``candidate_order`` (with
-    ``latest`` the last).  Check counts cover every candidate, home or away.
+    ``latest`` the last).  Check counts and ``more`` aggregates cover every
+    candidate, home or away.
     """
     payload = PAYLOAD + ["venue_id", "timezone", "fetched_at"]
     ok_home = F.col("home")
@@ -170,7 +171,7 @@ def per_game(resolved: DataFrame, latest: bool = False) -> DataFrame:
         F.min(F.when(F.col("venue_id").isNotNull() & ~F.col("zone_ok"), F.col("venue_id"))).alias("zoneless_venue"),
     ]
     first_fetch = F.min(F.when(ok_home, F.col("fetched_at"))).alias("first_fetch")
-    return resolved.groupBy("game_id").agg(pick.alias("pick"), first_fetch, *checks)
+    return resolved.groupBy("game_id").agg(pick.alias("pick"), first_fetch, *checks, *more)
 
 
 def check_games(folded: DataFrame) -> None:
@@ -266,6 +267,23 @@ def checked_games(
     return game_rows(folded)
 
 
+def away_side_games(
+    schedule_events: DataFrame, team_abbrs: DataFrame, name_lookup: DataFrame, zone_lookup: DataFrame, as_of=None
+) -> DataFrame:
+    """Games that only the away team's schedules show as played, told from the home side, without ``id``.
+
+    They are what ``games_build`` misses: no home-side candidate was settled.
+    The same checks apply, and of several away-side candidates the same one wins.
+    """
+    resolved = with_venue_and_zone(candidates(settled_snapshots(schedule_events, team_abbrs, as_of)), name_lookup, zone_lookup)
+    turned = {f"{to}{name}": F.col(f"{of}{name}") for to, of in (("team", "opponent_team"), ("opponent_team", "team")) for name in ("_id", "_abbr")}
+    turned |= {"score": F.col("opponent_score"), "opponent_score": F.col("score")}
+    away = resolved.withColumns({**turned, "seen_at_home": F.col("home"), "home": ~F.col("home")})
+    folded = stage(per_game(away, F.max("seen_at_home").alias("seen_at_home")), "away-fold")
+    check_games(folded)
+    return game_rows(folded.where(~F.col("seen_at_home"))).drop("first_fetch")
+
+
 def games_build(
     schedule_events: DataFrame,
     team_abbrs: DataFrame,
@@ -289,6 +307,7 @@ __all__ = [
     "GAME_COLUMNS",
     "SETTLE_BUFFER",
     "as_timestamp",
+    "away_side_games",
     "candidates",
     "check_games",
     "checked_games",

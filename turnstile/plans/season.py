@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.plans import dimensions, games, hand
-from turnstile.sources import read_hand_file, read_schedule_events, read_team_docs, read_team_index
+from turnstile.sources import landing as landed
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -26,28 +26,34 @@ class Season:
     """Landed inputs of one season and the tables built from them.
 
     Schedule snapshots fetched after ``as_of`` are left out; without it all count.
+    ``source`` is the module that reads ``landing``: ``sources.landing`` for
+    Parquet tables or ``sources.files`` for raw files.  With ``all_seasons``
+    the snapshots of earlier seasons count too (Parquet tables only).
     """
 
-    def __init__(self, spark: SparkSession, landing: str, as_of=None):
+    def __init__(self, spark: SparkSession, landing: str, as_of=None, source=landed, all_seasons: bool = False):
         self.spark = spark
         self.landing = landing
         self.as_of = as_of
+        self.source = source
+        self.all_seasons = all_seasons
 
     # ------------------------------------------------------------ raw inputs
     @cached_property
     def team_index(self) -> DataFrame:
-        return read_team_index(self.spark, self.landing)
+        return self.source.read_team_index(self.spark, self.landing)
 
     @cached_property
     def team_docs(self) -> DataFrame:
-        return read_team_docs(self.spark, self.landing)
+        return self.source.read_team_docs(self.spark, self.landing)
 
     @cached_property
     def schedule_events(self) -> DataFrame:
-        return read_schedule_events(self.spark, self.landing, with_position=True)
+        scan = self.source.read_all_schedule_events if self.all_seasons else self.source.read_schedule_events
+        return scan(self.spark, self.landing, with_position=True)
 
     def hand(self, name: str) -> DataFrame:
-        return read_hand_file(self.spark, self.landing, name)
+        return self.source.read_hand_file(self.spark, self.landing, name)
 
     # ------------------------------------------------------------ dimensions
     @cached_property

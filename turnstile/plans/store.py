@@ -5,8 +5,10 @@ Layout: every write gets a folder of its own,
 so whatever a stopped run left behind is ignored.  Readers take the complete
 loads of the highest generation that has any.  A load adds to the current
 generation; a reload or a merge writes a new one, which replaces the old tables
-for readers the moment it is complete.  Files of earlier generations stay until
-someone removes them.
+for readers the moment it is complete.  Whatever it replaces is then moved to
+``_replaced``, which no reader of the folder sees, so a DataFrame read before
+has to be read anew.  Nothing is deleted: remove the ``_replaced`` folders by
+hand once nobody needs them.
 
 Loads are insert-or-ignore: batch rows whose key is already stored are
 skipped (keys compare null-safely), stored rows are never updated, and new
@@ -17,17 +19,20 @@ A load stopped midway is finished by running it again, with the same ids.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType, TimestampType
 
 from turnstile import schemas
 from turnstile.functions import parse_instant
-from turnstile.operators import assign_ids
-from turnstile.plans import views
+from turnstile.operators import assign_ids, first_per_key
+from turnstile.plans import hand, views
 from turnstile.plans.season import Season
-from turnstile.session import complete_folders, new_scratch_path
+from turnstile.session import complete_folders, found_folders, move_folder, new_scratch_path
+from turnstile.sources import files as raw_files
+from turnstile.sources import landing as landed
 
 TABLE_ORDER = ["teams", "venues", "games", "promotions", "revenue"]
 GEN = "gen"
@@ -43,6 +48,9 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def schema(self, table: str) -> StructType:
+        return schemas.TABLES[table]
+
     def loads(self, table: str, gen: str = "*") -> list[str]:
         """Folders of the complete loads of ``table``."""
         return complete_folders(self.spark, f"{self.path(table)}/{GEN}={gen}/load=*")
@@ -56,15 +64,30 @@ class Store:
         gen = self.generation(table)
         if gen == 0:
             return None
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(*self.loads(table, str(gen)))
+        return self.spark.read.schema(self.schema(table)).parquet(*self.loads(table, str(gen)))
 
     def write(self, table: str, rows: DataFrame, gen: int) -> None:
         """Add ``rows`` to generation ``gen`` of ``table``, all or none of them."""
-        columns = schemas.TABLES[table].fieldNames()
+        columns = self.schema(table).fieldNames()
         load = f"{len(self.loads(table, str(gen))):06d}-{uuid.uuid4().hex}"
         rows.select(*columns).write.mode("errorifexists").parquet(f"{self.path(table)}/{GEN}={gen}/load={load}")
 
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Write ``rows`` as a new generation of ``table`` and set the earlier ones aside."""
+        gen = self.generation(table) + 1
+        # A stopped run may have left files under this number.
+        self._set_aside(table, lambda other: other >= gen)
+        self.write(table, rows, gen)
+        self._set_aside(table, lambda other: other < gen)
+
+    def _set_aside(self, table: str, chosen: Callable[[int], bool]) -> None:
+        for folder in found_folders(self.spark, f"{self.path(table)}/{GEN}=*"):
+            name = folder.rpartition("/")[2]
+            if chosen(int(name.partition("=")[2])):
+                move_folder(self.spark, folder, f"{self.path(table)}/_replaced/{name}-{uuid.uuid4().hex}")
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     cond = None
     for k in keys:
@@ -99,13 +122,6 @@ def insert_or_ignore(store: Store, table: str, batch: DataFrame) -> tuple[int, i
     return added, stored_count + added
 
 
-def replace_table(store: Store, table: str, rows: DataFrame) -> int:
-    """Write ``rows`` as a new generation of ``table`` (the old one is no longer read)."""
-    gen = store.generation(table) + 1
-    store.write(table, rows, gen)
-    return gen
-
-
 def default_store(spark: SparkSession, store: str | None) -> Store:
     return Store(spark, store if store else new_scratch_path(spark, "store"))
 
@@ -122,15 +138,16 @@ def load_tables(
     store: str | None = None,
     as_of=None,
     reload: bool = False,
+    source=landed,
 ) -> tuple[Store, list[tuple[str, int, int]]]:
     """Build and load the five tables in order (teams, venues, games, promotions, revenue).
 
-    With ``reload`` each table is rebuilt as a fresh generation without
-    reading what was stored.  A failing games build stops the load after teams
+    With ``reload`` each table is rebuilt without reading what was stored.
+    ``source`` is the module that reads ``landing`` (see ``Season``).  A failing games build stops the load after teams
     and venues were stored.  Returns the store and (table, added, total) rows.
     """
     target = default_store(spark, store)
-    season = Season(spark, landing, as_of)
+    season = Season(spark, landing, as_of, source)
     builders = {
         "teams": lambda: season.teams,
         "venues": lambda: season.venues,
@@ -142,7 +159,7 @@ def load_tables(
     for table in TABLE_ORDER:
         rows = builders[table]()
         if reload:
-            replace_table(target, table, rows)
+            target.replace(table, rows)
             n = target.read(table).count()
             report.append((table, n, n))
         else:
@@ -166,6 +183,41 @@ def full_refresh(spark: SparkSession, landing: str, store: str | None = None, as
     return tables_load(spark, landing, store, as_of)
 
 
+def feed_files_refresh(
+    spark: SparkSession, files: str, store: str | None = None, as_of=None, reload: bool = False
+) -> DataFrame:
+    """``full_refresh`` from raw JSON documents and headed CSV files (see ``sources.files``).
+
+    A later run finds the store at the same path and adds what is new; with
+    ``reload`` it rebuilds the tables instead.
+    """
+    _, report = load_tables(spark, files, store, as_of, reload, source=raw_files)
+    return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One table from its headed CSV in ``folder``, the first listing of a key winning, with ids in file order.
+
+    ``teams``, ``venues`` and ``games`` are exports, ``promotions`` and
+    ``revenue`` hand-kept text.
+    """
+    path = f"{folder.rstrip('/')}/{table}"
+    if table == "promotions":
+        return hand.promotions_load(raw_files.read_headed_csv(spark, path, schemas.PROMOTIONS_TEXT.fieldNames()))
+    if table == "revenue":
+        return hand.revenue_load(raw_files.read_headed_csv(spark, path, schemas.GAME_REVENUE_TEXT.fieldNames()))
+    rows = first_per_key(read_csv_as(spark, path, _without_id(schemas.TABLES[table])), schemas.TABLE_KEYS[table], ["file_order"])
+    return assign_ids(rows, ["file_order"]).drop("file_order")
+
+
+def csv_tables_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load the five tables insert-or-ignore from headed CSV alone and register the six views; rows added per table."""
+    target = default_store(spark, store)
+    report = [(table, *insert_or_ignore(target, table, csv_table(spark, folder, table))) for table in TABLE_ORDER]
+    register_stored_views(target)
+    return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
 def incremental_games_load(
     spark: SparkSession, landing: str, store: str | None = None, as_ofs=(None,)
 ) -> DataFrame:
@@ -181,7 +233,7 @@ def incremental_games_load(
 
 
 def reload_tables(spark: SparkSession, landing: str, store: str | None = None, as_of=None) -> DataFrame:
-    """Rebuild all five tables from the current inputs as a fresh generation; returns stored games."""
+    """Discard the five tables and rebuild them from the current inputs; returns stored games."""
     target, _ = load_tables(spark, landing, store, as_of, reload=True)
     return target.read("games")
 
@@ -191,7 +243,7 @@ def games_upsert_latest(spark: SparkSession, landing: str, store: str | None = N
 
     Stored games are updated by game_id and keep their id; new games get ids
     after the stored maximum in order of their first settled snapshot.  The
-    merged table is written as a new generation; returns it.
+    merged table replaces the stored one; returns it.
     """
     target = default_store(spark, store)
     latest = Season(spark, landing, as_of).games_latest()
@@ -207,7 +259,7 @@ def games_upsert_latest(spark: SparkSession, landing: str, store: str | None = N
         untouched = stored.join(latest.select("game_id"), "game_id", "left_anti")
         cols = schemas.GAMES.fieldNames()
         merged = matched.select(*cols).unionByName(fresh.select(*cols)).unionByName(untouched.select(*cols))
-    replace_table(target, "games", merged)
+    target.replace("games", merged)
     return target.read("games")
 
 
@@ -225,78 +277,52 @@ CSV_WRITE_OPTIONS = {
     "timeZone": "UTC",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "mode": "FAILFAST",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV: nulls as empty fields, doubled quotes, no trimming, newlines kept."""
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_as(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headed CSV folder as text and cast each column by header name to ``schema``."""
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
-    unknown = [c for c in text.columns if c not in schema.fieldNames() and c != GEN]
-    if missing or unknown:
-        raise ValueError(f"{path}: missing columns {missing}, unknown columns {unknown}")
-    out = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if f.dataType.typeName() == "timestamp":
-            out.append(parse_instant(c).alias(f.name))
-        elif f.dataType.typeName() == "string":
-            out.append(c.alias(f.name))
-        else:
-            out.append(c.try_cast(f.dataType).alias(f.name))
-    return text.select(*out)
-
+def read_csv_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Headed CSV cast to ``schema`` by header name, with ``file_order``; fields that cannot be cast stop the run."""
+    text = raw_files.read_headed_csv(spark, path, schema.fieldNames())
+    typed = [
+        (parse_instant(F.col(f.name)) if f.dataType == TimestampType() else F.col(f.name).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
+    return text.select(*typed, "file_order")
 
-def _without_id(schema):
-    from pyspark.sql.types import StructType
 
+def _without_id(schema: StructType) -> StructType:
     return StructType([f for f in schema.fields if f.name != "id"])
 
 
 def export_csv(spark: SparkSession, landing: str, out: str | None = None, as_of=None) -> str:
-    """Export teams, venues and games (without surrogate ids) as headed CSV folders.
+    """Export teams, venues and games (without surrogate ids) as headed CSV folders ``<out>/<table>``.
 
-    Each export is a new generation ``<out>/<table>/gen=<n>`` that replaces
-    earlier ones for readers.  Returns the export root.
+    A finished folder takes the place of the earlier export, which is moved to
+    ``<out>/_replaced``.  Returns ``out``.
     """
     root = (out or new_scratch_path(spark, "export")).rstrip("/")
     season = Season(spark, landing, as_of)
     for table, frame in (("teams", season.teams), ("venues", season.venues), ("games", season.games)):
-        gen = _csv_generation(spark, f"{root}/{table}") + 1
-        write_csv(frame.drop("id"), f"{root}/{table}/{GEN}={gen}")
+        written = f"{root}/_writing/{table}-{uuid.uuid4().hex}"
+        write_csv(frame.drop("id"), written)
+        before = len(found_folders(spark, f"{root}/_replaced/{table}-*"))
+        move_folder(spark, f"{root}/{table}", f"{root}/_replaced/{table}-{before:06d}")
+        move_folder(spark, written, f"{root}/{table}")
     return root
 
 
-def _csv_generation(spark: SparkSession, path: str) -> int:
-    try:
-        scan = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    except AnalysisException:
-        return 0
-    if GEN not in scan.columns:
-        return 0
-    value = scan.select(F.max(GEN)).first()[0]
-    return int(value) if value is not None else 0
-
-
 def read_export(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The latest exported generation of ``table``, cast back to its declared types."""
-    path = f"{root.rstrip('/')}/{table}"
-    gen = _csv_generation(spark, path)
-    return read_csv_as(spark, f"{path}/{GEN}={gen}", _without_id(schemas.TABLES[table]))
+    """The exported ``table``, cast back to its declared types.
+
+    An export that was stopped just between setting the old folder aside and
+    putting the new one in its place left the old one as the latest.
+    """
+    root = root.rstrip("/")
+    folders = found_folders(spark, f"{root}/{table}") or found_folders(spark, f"{root}/_replaced/{table}-*")[-1:]
+    return read_csv_as(spark, *folders, _without_id(schemas.TABLES[table])).drop("file_order")
 
 
 def flat_csv_export(spark: SparkSession, landing: str, out: str | None = None, as_of=None) -> DataFrame:

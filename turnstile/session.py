@@ -50,9 +50,24 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     Spark marks a finished write with a ``_SUCCESS`` file, so what a stopped
     one left behind is not listed.
     """
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return sorted(status.getPath().getParent().toString() for status in found or [])
+    return [mark.removesuffix("/_SUCCESS") for mark in found_folders(spark, f"{pattern}/_SUCCESS")]
+
+
+def found_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Everything that lies at ``pattern``, in the order of the names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the folders above its new place; does nothing if it is not there."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (source, target))
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(old):
+        files.mkdirs(new.getParent())
+        if not files.rename(old, new):
+            raise OSError(f"cannot move {source} to {target}")
 
 
 def ship_with_tasks(module) -> None:

@@ -41,6 +41,18 @@ def read_schedule_events(spark: SparkSession, landing: str, with_position: bool
     return scan
 
 
+def read_all_schedule_events(spark: SparkSession, landing: str, with_position: bool = False) -> DataFrame:
+    """Snapshots of earlier seasons (``past_schedule_events``), followed by those of ``schedule_events``."""
+    scans = []
+    for rank, name in enumerate(("past_schedule_events", "schedule_events")):
+        scan = spark.read.schema(schemas.SCHEDULE_EVENTS).parquet(table_path(landing, name))
+        if with_position:
+            file = F.concat(F.lit(f"{rank} "), F.col("_metadata.file_path"))
+            scan = scan.withColumn("landing_pos", landing_position().withField("file", file))
+        scans.append(scan)
+    return scans[0].unionByName(scans[1])
+
+
 def landing_position():
     """Where a row sits in the landing zone: (file path, row index within the file)."""
     return F.struct(
