@@ -307,9 +307,10 @@ def orphan_reference_audit(spark: SparkSession, landing: str, as_of=None) -> Dat
 def promotions_without_game_frame(promotions: DataFrame, games: DataFrame) -> DataFrame:
     """Promotions with no game of their team that local day, with the team's nearest game date.
 
-    The nearest date is found as an as-of lookup: promotion rows and the
+    The nearest date is found as an as-of lookup: promotion days and the
     team's game days are merged in date order, and the previous and next game
-    day come from running ``last``/``first`` ignoring nulls.
+    day come from running ``last``/``first`` ignoring nulls.  A team has few
+    distinct days, however many games and promotions.
     """
     days = games.select(F.col("team_abbr"), local_date(F.col("game_dt_local")).alias("d")).where(
         F.col("team_abbr").isNotNull() & F.col("d").isNotNull()
@@ -318,15 +319,13 @@ def promotions_without_game_frame(promotions: DataFrame, games: DataFrame) -> Da
         days, (promotions["team_abbr"] == days["team_abbr"]) & (promotions["game_date_local"] == days["d"]), "left_semi"
     ).select("id")
     unmatched = promotions.join(matched_ids, "id", "left_anti")
-    p = unmatched.select(
-        "team_abbr", F.col("game_date_local").alias("d"), F.lit(1).alias("kind"), "id"
-    )
-    g = days.select("team_abbr", "d", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("id"))
+    p = unmatched.select("team_abbr", F.col("game_date_local").alias("d"), F.lit(1).alias("kind")).distinct()
+    g = days.select("team_abbr", "d", F.lit(0).alias("kind"))
     merged = g.unionByName(p.where(F.col("d").isNotNull() & F.col("team_abbr").isNotNull()))
     w = Window.partitionBy("team_abbr").orderBy("d", "kind")
     game_day = F.when(F.col("kind") == 0, F.col("d"))
     nearby = merged.select(
-        "id",
+        "team_abbr",
         "d",
         "kind",
         F.last(game_day, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("prev"),
@@ -340,8 +339,8 @@ def promotions_without_game_frame(promotions: DataFrame, games: DataFrame) -> Da
         .when(before <= after, F.col("prev"))
         .otherwise(F.col("next"))
     )
-    near = nearby.select("id", nearest.alias("nearest_game_date"))
-    return unmatched.join(near, "id", "left").select(
+    near = nearby.select("team_abbr", F.col("d").alias("game_date_local"), nearest.alias("nearest_game_date"))
+    return unmatched.join(near, ["team_abbr", "game_date_local"], "left").select(
         "id", "venue_id", "team_abbr", "game_date_local", "event", "short_desc", "nearest_game_date"
     )
 

@@ -26,6 +26,8 @@ HISTOGRAM_BUCKET = 5000
 NIGHT_FROM_HOUR = 17
 # Width of the moving average of reported home crowds (games).
 ROLLING_GAMES = 7
+# Home games of a team that are averaged together in one window partition.
+ROLLING_BLOCK = 1024
 # z-score beyond which a crowd is flagged as anomalous.
 ANOMALY_Z = 3.0
 # Number of games in the season top list.
@@ -188,8 +190,14 @@ def neutral_site_summary_frame(games: DataFrame, venues: DataFrame) -> DataFrame
 
 
 def attendance_percentile_in_venue_frame(games: DataFrame) -> DataFrame:
-    w = Window.partitionBy("venue_id").orderBy("attendance")
-    return reported(games).select("game_id", "venue_id", "attendance", F.percent_rank().over(w).alias("pct_rank"))
+    """Share of a park's other crowds that are smaller, counted per crowd size rather than per game."""
+    crowds = reported(games).select("game_id", "venue_id", "attendance")
+    sizes = crowds.groupBy("venue_id", "attendance").agg(F.count(F.lit(1)).alias("n"))
+    park = Window.partitionBy("venue_id")
+    smaller = F.coalesce(F.sum("n").over(park.orderBy("attendance").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum("n").over(park) - 1
+    ranks = sizes.select("venue_id", "attendance", F.coalesce(ratio(smaller, others), F.lit(0.0)).alias("pct_rank"))
+    return crowds.join(ranks, ["venue_id", "attendance"]).select("game_id", "venue_id", "attendance", "pct_rank")
 
 
 def attendance_histogram_frame(games: DataFrame) -> DataFrame:
@@ -304,14 +312,28 @@ def team_game_log_frame(games: DataFrame) -> DataFrame:
     )
 
 
+def running_total(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over a team's games up to each one, in order of ``game_dt`` and ``game_id``.
+
+    Games are added up inside (team, UTC day) buckets, and the totals of a
+    team's earlier buckets on top, so no team's games sit in one window
+    partition.
+    """
+    dealt = rows.withColumns({"bucket": utc_wall_time(F.col("game_dt")).cast("date"), name: value})
+    totals = dealt.groupBy("team_id", "bucket").agg(F.sum(name).alias("total"))
+    before = Window.partitionBy("team_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("team_id").alias("team"), F.col("bucket").alias("day"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("team_id", "bucket").orderBy("game_dt", "game_id").rowsBetween(Window.unboundedPreceding, 0)
+    same = F.col("team_id").eqNullSafe(F.col("team")) & F.col("bucket").eqNullSafe(F.col("day"))
+    summed = dealt.withColumn(name, F.sum(name).over(inside)).join(offsets, same)
+    return summed.withColumn(name, F.col(name) + F.col("offset")).drop("bucket", "offset", "team", "day")
+
+
 def longest_win_streaks_frame(games: DataFrame) -> DataFrame:
     """Gaps and islands: a run of wins shares the count of non-wins before it."""
     s = sides(played(games)).where(F.col("team_id").isNotNull())
-    w = Window.partitionBy("team_id").orderBy("game_dt", "game_id")
     win = (F.col("own_score") > F.col("other_score")).cast("int")
-    marked = s.select("team_id", "game_dt", "game_id", win.alias("win")).withColumn(
-        "breaks", F.sum(1 - F.col("win")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    marked = running_total(s.select("team_id", "game_dt", "game_id", win.alias("win")), 1 - F.col("win"), "breaks")
     runs = marked.where(F.col("win") == 1).groupBy("team_id", "breaks").agg(
         F.count(F.lit(1)).alias("length"), F.min("game_dt").alias("start"), F.max("game_dt").alias("end")
     )
@@ -384,15 +406,24 @@ def cumulative_attendance_frame(games: DataFrame) -> DataFrame:
 
 
 def rolling_attendance_frame(games: DataFrame) -> DataFrame:
-    w = Window.partitionBy("team_id").orderBy("game_dt", "game_id").rowsBetween(-(ROLLING_GAMES - 1), 0)
-    return reported(games).select(
+    """Mean crowd of each home game and the ones before it.
+
+    A team's numbered games are cut into blocks, and the last games of a block
+    are repeated at the start of the next, where the first windows need them.
+    """
+    g = running_total(reported(games).select("game_id", "team_id", "game_dt", "attendance"), F.lit(1), "number")
+    block, last_needed = F.floor(F.col("number") / ROLLING_BLOCK), F.floor((F.col("number") + ROLLING_GAMES - 1) / ROLLING_BLOCK)
+    g = g.withColumn("block", F.explode(F.sequence(block, last_needed)))
+    w = Window.partitionBy("team_id", "block").orderBy("number").rowsBetween(-(ROLLING_GAMES - 1), 0)
+    return g.select(
         "game_id",
         "team_id",
         "game_dt",
         "attendance",
         F.count(F.lit(1)).over(w).cast("int").alias("window_games"),
         F.avg("attendance").over(w).alias("rolling_avg"),
-    )
+        (F.col("block") == block).alias("own"),
+    ).where("own").drop("own")
 
 
 def opponent_draw_frame(games: DataFrame) -> DataFrame:
