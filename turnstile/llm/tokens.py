@@ -73,7 +73,7 @@ class PlainWords:
 
     def encode(self, word: str) -> list[int]:
         word = word.strip(" ").lower() + "\0" if self.suffix else word
-        return [self.ids[rank] for rank in self.encoding.encode_ordinary(word)]
+        return list(map(self.ids.__getitem__, self.encoding.encode_ordinary(word)))
 
 
 class Memo(dict):
@@ -99,9 +99,11 @@ class Memo(dict):
         return self.words.encode(plain[1]) + self.marks[plain[2]]
 
     def __missing__(self, chunk: str) -> int | bytes:
-        ids = self.encode(chunk)
+        short = len(chunk) <= MEMO_CHARS
+        # Most new chunks are bare words, which need no look for marks.
+        ids = self.words.encode(chunk) if short and chunk.isascii() and chunk.isalpha() else self.encode(chunk)
         found = len(ids) if self.count else array("I", ids).tobytes()
-        if len(chunk) <= MEMO_CHARS:
+        if short:
             if len(self) >= MEMO_ENTRIES:
                 self.clear()
             self[chunk] = found
