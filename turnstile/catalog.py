@@ -5,7 +5,7 @@ Used by the command line (``python -m turnstile``) and the test suite.
 
 from __future__ import annotations
 
-from turnstile.plans import archive, audits, builds, estimates, graphs, models, reports, store, views
+from turnstile.plans import ahead, archive, audits, builds, estimates, graphs, models, quarantine, reports, store, views
 from turnstile.streaming import derived, ingest
 
 JOBS = {
@@ -20,6 +20,9 @@ JOBS = {
     "season_archive": archive.season_archive,
     "schedule_compaction": archive.schedule_compaction,
     "attendance_pace": archive.attendance_pace,
+    "upcoming_games": ahead.upcoming_games,
+    "refetch_plan": ahead.refetch_plan,
+    "quarantine_load": quarantine.quarantine_load,
 }
 JOBS.update({name: getattr(views, name) for name in views.VIEW_NAMES})
 JOBS.update(

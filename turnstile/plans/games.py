@@ -93,7 +93,14 @@ def as_of_column(as_of) -> Column:
 
 def candidates(settled: DataFrame) -> DataFrame:
     """Settled competitions seen from the schedule's team, with the shape-check flags."""
-    comps = competitions(settled)
+    return from_own_side(competitions(settled))
+
+
+def from_own_side(comps: DataFrame, *kept: str) -> DataFrame:
+    """The rows of ``competitions`` with the schedule's team as ``team``, the other as opponent, and the shape-check flags.
+
+    Columns named in ``kept`` are carried along.
+    """
     competitors = F.col("comp.competitors")
     own = F.col("schedule_abbr")
     matches = F.filter(competitors, lambda c: c["team"]["abbreviation"] == own)
@@ -106,6 +113,7 @@ def candidates(settled: DataFrame) -> DataFrame:
     carried = ["landing_pos"] if "landing_pos" in comps.columns else []
     return comps.select(
         *carried,
+        *kept,
         "schedule_abbr",
         "fetched_at",
         "game_id",
@@ -151,17 +159,19 @@ def candidate_order(latest: bool = False) -> Column:
     )
 
 
+def winning_candidate(latest: bool = False, among: Column | None = None) -> Column:
+    """Aggregate: a game's first home candidate in ``candidate_order``, or with ``latest`` the last, of those ``among`` holds for."""
+    payload = PAYLOAD + ["venue_id", "timezone", "fetched_at"]
+    eligible = F.col("home") if among is None else F.col("home") & among
+    wins = F.max if latest else F.min
+    return wins(F.when(eligible, F.struct(candidate_order(latest).alias("o"), *[F.col(c) for c in payload])))
+
+
 def per_game(resolved: DataFrame, *more: Column, latest: bool = False) -> DataFrame:
     """Fold candidates by game_id: the winning home candidate and the check counts.
 
-    The winner is the first home candidate in ``candidate_order`` (with
-    ``latest`` the last).  Check counts and ``more`` aggregates cover every
-    candidate, home or away.
+    Check counts and ``more`` aggregates cover every candidate, home or away.
     """
-    payload = PAYLOAD + ["venue_id", "timezone", "fetched_at"]
-    ok_home = F.col("home")
-    wins = F.max if latest else F.min
-    pick = wins(F.when(ok_home, F.struct(candidate_order(latest).alias("o"), *[F.col(c) for c in payload])))
     checks = [
         F.sum(F.col(p).cast("int")).alias(f"n_{p}") for p in SHAPE_PROBLEMS
     ] + [
@@ -170,8 +180,8 @@ def per_game(resolved: DataFrame, *more: Column, latest: bool = False) -> DataFr
         F.min(F.when(F.col("venue_id").isNull(), F.coalesce(F.col("venue_name"), F.lit("<null>")))).alias("unknown_name"),
         F.min(F.when(F.col("venue_id").isNotNull() & ~F.col("zone_ok"), F.col("venue_id"))).alias("zoneless_venue"),
     ]
-    first_fetch = F.min(F.when(ok_home, F.col("fetched_at"))).alias("first_fetch")
-    return resolved.groupBy("game_id").agg(pick.alias("pick"), first_fetch, *checks, *more)
+    first_fetch = F.min(F.when(F.col("home"), F.col("fetched_at"))).alias("first_fetch")
+    return resolved.groupBy("game_id").agg(winning_candidate(latest).alias("pick"), first_fetch, *checks, *more)
 
 
 def check_games(folded: DataFrame) -> None:

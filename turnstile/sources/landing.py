@@ -33,9 +33,11 @@ def read_team_docs(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(schemas.TEAM_DOCS).parquet(table_path(landing, "team_docs"))
 
 
-def read_schedule_events(spark: SparkSession, landing: str, with_position: bool = False) -> DataFrame:
+def read_schedule_events(
+    spark: SparkSession, landing: str, with_position: bool = False, table: str = "schedule_events"
+) -> DataFrame:
     """Schedule snapshots; ``with_position`` adds ``landing_pos`` = (file path, row index)."""
-    scan = spark.read.schema(schemas.SCHEDULE_EVENTS).parquet(table_path(landing, "schedule_events"))
+    scan = spark.read.schema(schemas.SCHEDULE_EVENTS).parquet(table_path(landing, table))
     if with_position:
         scan = scan.withColumn("landing_pos", landing_position())
     return scan
