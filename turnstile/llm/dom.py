@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -54,6 +55,7 @@ class Page:
         self.lines: list[tuple[int, str]] = []
         self.text: list[str] = []
         self.open: list[tuple[str, int]] = [("page", 0)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
         self.links = self.hidden = 0
         self.read(html)
         self.end_line()
@@ -69,18 +71,16 @@ class Page:
 
     def close(self, tags: set[str], walls: set[str]) -> None:
         """End the innermost open element of ``tags`` with all inside it, unless one of ``walls`` is in between."""
-        for i in range(len(self.open) - 1, 0, -1):
-            tag = self.open[i][0]
-            if tag in tags:
-                if any(t in BLOCKS for t, _ in self.open[i:]):
-                    self.end_line()
-                for t, _ in self.open[i:]:
-                    self.links -= t == "a"
-                    self.hidden -= t in HIDDEN
-                del self.open[i:]
-                return
-            if tag in walls:
-                return
+        first = max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+        if not first or any(self.places[wall] and self.places[wall][-1] > first for wall in walls):
+            return
+        if any(tag in BLOCKS for tag, _ in self.open[first:]):
+            self.end_line()
+        for tag, _ in self.open[first:]:
+            self.places[tag].pop()
+            self.links -= tag == "a"
+            self.hidden -= tag in HIDDEN
+        del self.open[first:]
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -104,6 +104,7 @@ class Page:
             self.blocks.append(Block(tag, parent, self.blocks[parent].depth + 1, tokens, attributes))
         self.links += tag == "a"
         self.hidden += tag in HIDDEN
+        self.places[tag].append(len(self.open))
         self.open.append((tag, number))
 
     def add(self, text: str) -> None:
@@ -114,8 +115,8 @@ class Page:
                 self.blocks[self.open[-1][1]].link_chars += len(text)
 
     def read(self, html: str) -> None:
-        at, lower = 0, None
-        while found := TAG.search(html, at):
+        at, lower, last = 0, None, html.rfind(">") + 1  # no tag ends after ``last``
+        while found := TAG.search(html, at, last):
             self.add(html[at : found.start()])
             at, tag = found.end(), (found[2] or "").lower()
             if not tag:  # a comment or a declaration; one without an end takes the rest

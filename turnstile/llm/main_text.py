@@ -10,6 +10,7 @@ is dropped.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -55,7 +56,16 @@ def describe(page: Page) -> np.ndarray:
         for k, value in enumerate(total[i]):
             above[k] += value
     whole = max(1, total[0][0])
+    alike = Counter((b.parent, b.tag) for b in blocks)
     has_main = float(any(b.tag in TAG_GROUPS[0] for b in blocks))
+    place = [0] * len(blocks)  # how many siblings stand before a block
+    for b in blocks:
+        for k, child in enumerate(b.children):
+            place[child] = k
+    before, read = [], 0  # text of the page up to a block
+    for b in blocks:
+        before.append(read / whole)
+        read += b.chars
     rows: list[list[float]] = []
     inherited: list[tuple[float, ...]] = []
     for i, b in enumerate(blocks):
@@ -66,12 +76,12 @@ def describe(page: Page) -> np.ndarray:
         above = inherited[b.parent] if i else (0.0,) * 4
         furniture = max(own[1], own[3], own[4], own[5], *hints)
         inherited.append((max(above[0], own[0]), max(above[1], furniture), max(above[2], content), max(above[3], own[2])))
-        siblings = blocks[b.parent].children if i else [0]
-        same = sum(blocks[s].tag == b.tag for s in siblings[:50]) / min(50, len(siblings))
+        siblings = len(blocks[b.parent].children) if i else 1
         level = total[b.parent][0] if i else chars
         rows.append([
             *own, *hints, content, furniture, *above, has_main, b.depth, np.log1p(chars), links / max(1, chars), chars / tags,
-            marks / max(1, chars), chars / whole, len(siblings), same, chars / max(1, level), np.log1p(level / len(siblings)), len(b.children),
+            marks / max(1, chars), chars / whole, siblings, alike[b.parent, b.tag] / siblings, chars / max(1, level),
+            np.log1p(level / siblings), len(b.children), place[i] / siblings, before[i],
         ])
     return np.array(rows, np.float32)
 

@@ -30,6 +30,13 @@ COMMENTS = (
     'div class="comments"', 'section id="comments"', 'div class="comment-list"', 'section class="comments"', 'ol class="commentlist"',
     'div id="disqus"', 'div class="replies"', 'div class="discussion"',
 )
+# What a headline may be wrapped in.
+HEADINGS = (
+    "header", 'header class="entry-header"', 'div class="post-header"', 'header class="article-header"', 'div class="article-head"', "div",
+    "hgroup", 'div class="story-top"',
+)
+# Words that usually name something else but also stand among the class names of main text.
+UNLUCKY = ("more", "top", "popular", "meta", "head", "widget", "header", "promo", "related", "tags", "notice", "search")
 SHARING = ('div class="share"', 'div class="social"', 'ul class="share-buttons"', 'div class="tags"', 'div class="pagination"')
 
 
@@ -72,10 +79,20 @@ class PageWriter:
         posts = "".join(self.element(one, self.element("p", self.words(2, 60))) for _ in range(r.randint(1, 5)))
         return self.element(r.choice(COMMENTS), self.element(r.choice(("h2", "h3")), self.words(1, 3)) + posts)
 
+    def heading(self) -> str:
+        heading = self.element("h1", self.words(1, 12), True)
+        return self.element(self.random.choice(HEADINGS), heading, True) if self.random.random() < 0.3 else heading
+
+    def main_opening(self) -> str:
+        r = self.random
+        opening = r.choice(MAIN[:2] if r.random() < 0.4 else MAIN)
+        if 'class="' in opening and r.random() < 0.6:
+            opening = f'{opening[:-1]} {r.choice(UNLUCKY)}"'
+        return opening
+
     def body_text(self) -> str:
         r = self.random
-        heading = self.element("h1", self.words(1, 12), True)
-        parts = [self.element("header", heading, True) if r.random() < 0.15 else heading] if r.random() < 0.9 else []
+        parts = [self.heading()] if r.random() < 0.9 else []
         for _ in range(r.choice((0, 1, 2, 3, 4, 6, 9, 14))):
             kind = r.random()
             if kind < 0.8:
@@ -98,8 +115,11 @@ class PageWriter:
 
     def page(self) -> str:
         r = self.random
-        main = self.element(r.choice(MAIN[:2] if r.random() < 0.4 else MAIN), self.body_text() + (self.comments() if r.random() < 0.1 else ""), True)
-        around = [main]
+        text = self.body_text() + (self.comments() if r.random() < 0.1 else "")
+        # Some pages have no element around their text, others have the headline outside it.
+        around = [text if r.random() < 0.08 else self.element(self.main_opening(), text, True)]
+        if r.random() < 0.1:
+            around.insert(0, self.heading())
         if r.random() < 0.3:
             around.insert(r.randint(0, 1), self.element(r.choice(SIDEBARS), self.aside_text() + self.aside_text()))
         if r.random() < 0.3:
@@ -113,8 +133,12 @@ class PageWriter:
         top += [self.extra() for _ in range(r.choice((0, 0, 1, 1, 2)))]
         end = [self.extra() for _ in range(r.choice((0, 0, 0, 1)))]
         if r.random() < 0.85:
-            end.append(self.element(r.choice(FOOTERS), r.choice((self.words(2, 40), self.element("p", self.words(2, 25)), self.links()))))
-        return f"<html keep><head><title>{self.words(1, 5)}</title></head><body keep>{''.join(top)}{middle}{''.join(end)}</body></html>"
+            footer = "div" if r.random() < 0.3 else r.choice(FOOTERS)
+            end.append(self.element(footer, r.choice((self.words(2, 40), self.element("p", self.words(2, 25)), self.links()))))
+        body = f"{''.join(top)}{middle}{''.join(end)}"
+        if r.random() < 0.2:  # the outer elements may be left out
+            return body if r.random() < 0.5 else self.element("body", body, True)
+        return f"<html keep><head><title>{self.words(1, 5)}</title></head><body keep>{body}</body></html>"
 
 
 def sample_pages(n: int) -> list[str]:
