@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from random import Random
@@ -13,7 +14,9 @@ import pytest
 from text_samples import no_documents, odd_documents, odd_texts, prose
 
 from turnstile.llm import license_scan, line_rules, main_text, masked_lm, packing, tokens
+from turnstile.llm.dom import Page
 from turnstile.llm.queries import tokenizer_json
+from turnstile.llm.sample_pages import PageWriter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -116,6 +119,23 @@ def test_furniture_lines_go_and_prose_stays(spark):
     assert kept.kept and kept.clean_text == clean
 
 
+@pytest.mark.parametrize(
+    "junk",
+    [
+        "About us | Contact us | Our team | Press office | Job offers",
+        "Home page > All news > Local news > River news",
+        "BUY THIS NOW AND SAVE A LOT OF MONEY TODAY",
+        "About us\nContact us\nOur team\nPress office",
+    ],
+)
+def test_menus_and_shouted_lines_go(spark, junk):
+    before, after = f"A Short Headline\n{prose(5, 150)}", "The FBI said: read and/or write | then 安全 NBA.\n安全 NBA"
+    clean = f"{before}\n{after}"
+    texts = [(1, f"{before}\n{junk}\n{after}"), (2, "\n".join(line + f"\n{junk} {i}" for i, line in enumerate([junk] * 30)))]
+    kept = line_rules.apply_line_rules(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.kept for r in kept] == [True, False] and kept[0].clean_text == clean
+
+
 def license_places(text):
     lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
@@ -158,6 +178,43 @@ def test_main_text_of_a_page(spark):
     assert all(r.n_chars == len(r.text) for r in found.collect())
 
 
+RIVER = "<p>" + "The river rose by two metres in the night and the old bridge was closed. " * 4 + "</p><p>A short second paragraph.</p>"
+MENU = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>'
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article><header class="entry-header"><h1>Flood</h1></header>{RIVER}</article><footer><p>Contact</p></footer>',
+        f'<div class="story more"><h1>Flood</h1>{RIVER}</div><footer><p>Contact</p></footer>',
+        f"<h1>Flood</h1><article>{RIVER}</article><footer><p>Contact</p></footer>",
+        f"<h1>Flood</h1>{RIVER}<footer><p>Contact</p></footer>",
+        f"<article><h1>Flood</h1>{RIVER}</article><div>Contact the office, Example Press 2024</div>",
+        f'<article><h1>Flood</h1>{RIVER}</article><div class="more"><h3>Contact</h3><ul><li><a href="/1">Other</a></li></ul></div>',
+    ],
+)
+def test_main_text_in_unusual_layouts(page):
+    text = main_text.main_texts([f"<body>{MENU}{page}</body>"], main_text.trained_trees())[0]
+    assert text.startswith("Flood\nThe river rose") and text.endswith("A short second paragraph.")
+
+
+def test_main_text_of_pages_the_model_has_not_seen():
+    htmls = [PageWriter(seed).page() for seed in range(100_000, 100_300)]
+    found, right = main_text.main_texts(htmls, main_text.trained_trees()), 0
+    for html, text in zip(htmls, found, strict=True):
+        page = Page(html)
+        kept = [block.tag == "page" or block.attributes.endswith(" keep") for block in page.blocks]
+        right += text == "\n".join(line for i, line in page.lines if kept[i])
+    assert right >= 0.87 * len(htmls)
+
+
+@pytest.mark.parametrize("html", ["<b>" * 80_000 + "<div>" * 50_000, "<a " * 200_000, "<p><table><td>" + "<b>" * 80_000 + "<div>" * 50_000])
+def test_unclosed_tags_take_linear_time(html):
+    trees, start = main_text.trained_trees(), time.monotonic()
+    assert main_text.main_texts([html + "end"], trees) in (["end"], [""])
+    assert time.monotonic() - start < 30
+
+
 def test_language_model_prefers_words_in_their_usual_order(spark):
     r = Random(0)
     parts = (["the", "a", "one"], ["old", "small", "red"], ["boat", "house", "dog"], ["sees", "finds", "likes"])

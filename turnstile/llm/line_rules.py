@@ -32,6 +32,17 @@ FURNITURE = (
     r"|click here to|log ?in to (comment|continue)|read more (»|›|>)"
 )
 
+# A navigation bar: at least two separators between labels of few words, and no end of a sentence.
+SEPARATORS = r"\s[|·•»›>/](?=\s)"
+LABEL_WORDS = 4
+SENTENCE_END = r"[.!?…。][\"'”’)\]]*\s*$"
+# A shouted line has capitals and no other letters.
+SHOUTED = r"^[^\p{Ll}\p{Lo}]*\p{Lu}{2}[^\p{Ll}\p{Lo}]*$"
+# A label of a menu with one label a line: up to three words without a mark at the end.  Three in a row are a menu,
+# and a headline right beside them goes with it.
+LABEL_CHARS = 60
+LABEL = r"^\s*(?:\S+\s+){0,2}\S*[^\s.,:;!?…。]\s*$"
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "clean_text")
 
 
@@ -44,7 +55,16 @@ def line_passes(line: Column) -> Column:
     """Whether a line reads like prose."""
     words = F.size(F.split(line, GAP))
     marks = F.size(F.split(line, MARKS)) - 1
-    return (marks <= MARKED_SHARE * words + 1) & ~((F.length(line) <= FURNITURE_CHARS) & line.rlike(FURNITURE))
+    labels = F.size(F.split(line, SEPARATORS))
+    menu = (labels > 2) & (words < (LABEL_WORDS + 1) * labels) & ~line.rlike(SENTENCE_END)
+    furniture = (F.length(line) <= FURNITURE_CHARS) & line.rlike(FURNITURE)
+    return (marks <= MARKED_SHARE * words + 1) & ~menu & ~line.rlike(SHOUTED) & ~furniture
+
+
+def in_a_row(flags: str, i: Column) -> Column:
+    """Whether flag ``i`` of an array column is one of three or more neighbours that are set."""
+    before2, before, here, after, after2 = (F.coalesce(F.get(flags, i + k), F.lit(False)) for k in range(-2, 3))
+    return here & ((before & (before2 | after)) | (after & after2))
 
 
 def apply_line_rules(docs: DataFrame) -> DataFrame:
@@ -80,7 +100,8 @@ def apply_line_rules(docs: DataFrame) -> DataFrame:
         F.array_distinct("lines").alias("distinct_lines"),
     )
     # Windows in the order of their hashes: equal ones are neighbours, and each remembers its place.
-    sorted_windows = hashed.withColumn(
+    labelled = hashed.withColumn("is_label", F.transform("distinct_lines", lambda line: (F.length(line) <= LABEL_CHARS) & line.rlike(LABEL)))
+    sorted_windows = labelled.withColumn(
         "windows",
         F.when(F.size(F.array_distinct("windows")) == F.size("windows"), F.array().cast("array<struct<h:bigint,at:int>>")).otherwise(
             F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
@@ -98,7 +119,7 @@ def apply_line_rules(docs: DataFrame) -> DataFrame:
                 lambda w: w["at"],
             )
         ),
-    ).withColumn("good_lines", F.filter("distinct_lines", line_passes))
+    ).withColumn("good_lines", F.filter("distinct_lines", lambda line, i: line_passes(line) & ~in_a_row("is_label", i)))
     # Each repeated window covers three words, less those that the window before it covers.
     covered = F.aggregate(
         "repeated",
