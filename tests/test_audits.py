@@ -115,3 +115,119 @@ def test_venue_capacity_history_versions(spark):
     )
     got = [(r.version, r.valid_from, r.valid_to, r.capacity) for r in audits.venue_capacity_history_frame(records).orderBy("version").collect()]
     assert got == [(1, t[0], t[2], 100), (2, t[2], t[3], 120), (3, t[3], None, 100)]
+
+
+def found(df, *columns):
+    return sorted((tuple(row) for row in df.select(*columns).collect()), key=repr)
+
+
+# Made-up records of parks, as they are read from team documents.
+RECORDS = (
+    "source_rank int, fetched_at timestamp, doc_id long, file_order struct<file string, row long>, venue_id long,"
+    " name string, capacity int, indoor boolean, grass boolean"
+)
+
+
+def test_venue_lookup_audit(spark):
+    day = [dt.datetime(2026, 3, d) for d in (1, 2, 3)]
+    records = spark.createDataFrame(
+        [
+            (0, day[0], 1, None, 1, "Old Park", 100, False, True),
+            (0, day[1], 2, None, 2, "Shared Name", 100, False, True),
+            (0, day[2], 3, None, 3, "Shared Name", 100, False, True),
+            (0, day[2], 4, None, 4, None, 100, False, True),
+        ],
+        RECORDS,
+    )
+    played = spark.createDataFrame([("Old Park",), ("Shared Name",), ("Shared Name",), ("Nowhere",), (None,)], "venue_name string")
+    got = found(audits.venue_lookup_audit_frame(played, records), "venue_name", "problem", "n_rows", "n_venue_ids", "resolved_venue_id")
+    assert got == sorted(
+        [("Shared Name", "ambiguous", 2, 2, 3), ("Nowhere", "unknown", 1, 0, None), (None, "unknown", 1, 0, None)], key=repr
+    )
+
+
+def test_zone_coverage_audit(spark):
+    # Made-up zone listings: park 2 listed twice, 3 with a zone that doesn't exist, 4 not listed, 9 not a park.
+    listed = [("1", "A", "UTC"), ("2", "B", "US/Eastern"), ("2", "B", "UTC"), ("3", "C", "Mars/Base"), ("9", "D", "UTC"), ("x", "E", "UTC")]
+    zones = hand(spark, "venue_zones", listed)
+    parks = spark.createDataFrame([(1,), (2,), (3,), (4,)], "venue_id long")
+    got = found(audits.zone_coverage_audit_frame(parks, zones, dimensions.known_zones(spark)), "venue_id", "problem", "timezone", "n_listings")
+    assert got == [
+        (2, "relisted", "UTC", 2), (3, "invalid_zone", "Mars/Base", 1), (4, "no_zone", None, 0), (9, "no_venue", "UTC", 1),
+    ]
+
+
+def test_roster_coverage_audit(spark):
+    # Made-up teams: BBB has no document, CCC is not on the roster, and DDD's document names another team.
+    roster = spark.createDataFrame([("AAA",), ("BBB",), ("DDD",)], "abbr string")
+    docs = spark.createDataFrame(
+        [("AAA", ("AAA",)), ("CCC", ("CCC",)), ("CCC", ("CCC",)), ("DDD", ("EEE",)), ("DDD", (None,))],
+        "request_abbr string, team struct<abbreviation string>",
+    )
+    teams = spark.createDataFrame([("AAA",), ("DDD",), (None,)], "abbr string")
+    schedules = spark.createDataFrame([("AAA",), ("FFF",), ("FFF",), ("FFF",)], "schedule_abbr string")
+    assert found(audits.roster_coverage_audit_frame(roster, docs, teams, schedules), "abbr", "problem", "n_rows") == [
+        ("BBB", "no_team_doc", 0),
+        ("CCC", "doc_not_on_roster", 2),
+        ("DDD", "abbr_mismatch", 2),
+        ("DDD", "no_schedule", 0),
+        ("FFF", "schedule_not_on_roster", 3),
+    ]
+
+
+def test_competitor_shape_audit(spark):
+    # Made-up schedule rows: game 1 is faulty in two fetches, once in two ways; game 2 is in order.
+    day = [dt.datetime(2026, 5, d) for d in (1, 2)]
+    rows = spark.createDataFrame(
+        [(1, day[1], True, True, False, False), (1, day[0], True, False, False, False), (2, day[0], False, False, False, False)],
+        "game_id long, fetched_at timestamp, competitors_not_two boolean, no_match boolean, several_match boolean, missing_score boolean",
+    )
+    assert found(audits.competitor_shape_audit_frame(rows), "game_id", "problem", "n_rows", "first_fetched_at") == [
+        (1, "competitors_not_two", 2, day[0]),
+        (1, "no_match", 1, day[1]),
+    ]
+
+
+def test_orphan_reference_audit(spark):
+    # Made-up tables in which each reference dangles once; nulls refer to nothing.
+    teams = spark.createDataFrame([(1, "AAA", 10), (2, "BBB", 11), (3, None, None)], "team_id long, abbr string, venue_id long")
+    venues = spark.createDataFrame([(10,)], "venue_id long")
+    games = spark.createDataFrame([(100, 1, 2), (101, 8, 1), (102, 8, 9)], "game_id long, team_id long, opponent_team_id long")
+    promotions = spark.createDataFrame([(10, "AAA"), (12, "CCC"), (None, None)], "venue_id long, team_abbr string")
+    revenue = spark.createDataFrame([(100,), (200,), (None,)], "game_id long")
+    got = found(audits.orphan_reference_audit_frame(teams, venues, games, promotions, revenue), "relation", "key_value", "n_rows")
+    assert got == [
+        ("game_opponent", "9", 1),
+        ("game_team", "8", 2),
+        ("promotion_team", "CCC", 1),
+        ("promotion_venue", "12", 1),
+        ("revenue_game", "200", 1),
+        ("team_venue", "11", 1),
+    ]
+
+
+def test_shared_park_tenants(spark):
+    teams = spark.createDataFrame([("BBB", 1), ("AAA", 1), ("CCC", 2), ("DDD", None), ("EEE", None)], "abbr string, venue_id long")
+    venues = spark.createDataFrame([(1, "Both"), (2, "One")], "venue_id long, name string")
+    got = audits.shared_park_tenants_frame(venues, teams).collect()
+    assert [tuple(row) for row in got] == [(1, "Both", 2, ["AAA", "BBB"])]
+
+
+def test_snapshot_revisions(spark):
+    # Made-up snapshots: game 1 was corrected, game 2 repeats itself, and game 3 differs only on the away team's side.
+    day = [dt.datetime(2026, 5, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame(
+        [
+            (1, True, day[2], ("f", 3), 0, 1200, 3, 1),
+            (1, True, day[0], ("f", 1), 0, None, 2, 1),
+            (1, True, day[1], ("f", 2), 0, 900, 3, 1),
+            (2, True, day[0], ("f", 4), 0, 500, 1, 0),
+            (2, True, day[1], ("f", 5), 0, 500, 1, 0),
+            (3, True, day[0], ("f", 6), 0, 700, 4, 0),
+            (3, False, day[1], ("g", 1), 0, 701, 0, 4),
+        ],
+        "game_id long, home boolean, fetched_at timestamp, landing_pos struct<file string, row long>, comp_pos int,"
+        " attendance int, score int, opponent_score int",
+    )
+    got = [tuple(row) for row in audits.snapshot_revisions_frame(rows).collect()]
+    assert got == [(1, 3, day[0], day[2], None, 1200, 2, 3, 1, 1)]

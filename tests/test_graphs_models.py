@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from turnstile.plans import estimates, graphs, models
 from turnstile.plans.season import Season
+from turnstile.session import stage
 
 
 def test_components_against_union_find(spark):
@@ -85,6 +87,45 @@ def test_models_score_every_test_game(spark, small):
     assert isinstance(clusters, pd.DataFrame) and clusters.cluster.nunique() <= models.VENUE_CLUSTERS
 
 
+@pytest.fixture(scope="module")
+def late_season(spark, medium):
+    season = Season(spark, medium)
+    columns = "game_id", "team_id", "opponent_team_id", "venue_id", "attendance", "game_dt", "game_dt_dow", "canceled", "winner"
+    return stage(season.unnumbered_games.select(*columns), "test-games"), season.unnumbered_venues
+
+
+@pytest.mark.parametrize(("weekend", "limit"), [(1, 0.98), (2, 0.8)])
+def test_forecast_beats_the_mean_crowd_of_each_team(late_season, weekend, limit):
+    """With crowds as they are, and with those of Saturdays and Sundays doubled."""
+    games, venues = late_season
+    crowd = F.when(F.col("game_dt_dow").isin("Saturday", "Sunday"), weekend).otherwise(1) * F.col("attendance")
+    games = games.withColumn("attendance", crowd)
+    rows = games.where("attendance > 0").join(models.attendance_forecast_frame(games, venues), "game_id", "left").toPandas()
+    late = rows.game_dt >= pd.Timestamp(models.LATE_SEASON_FROM).tz_localize(None)
+    known, asked = rows[~late], rows[late]
+    mean = asked.team_id.map(known.groupby("team_id").attendance.mean()).fillna(known.attendance.mean())
+    assert len(asked) >= 1000
+    assert (asked.predicted_attendance - asked.attendance).abs().mean() <= limit * (mean - asked.attendance).abs().mean()
+
+
+@pytest.mark.parametrize(("ranked", "limit"), [(False, 1.02), (True, 0.6)])
+def test_home_win_model_learns_strength_where_there_is_any(late_season, ranked, limit):
+    """With results as they are, and with the smaller ``team_id`` winning every game."""
+    games = late_season[0].where("NOT canceled")
+    if ranked:
+        games = games.withColumn("winner", F.col("team_id") < F.col("opponent_team_id"))
+    rows = games.join(models.home_win_frame(games), "game_id", "left").toPandas()
+    late = rows.game_dt >= pd.Timestamp(models.LATE_SEASON_FROM).tz_localize(None)
+    won = rows.winner.fillna(False).astype(bool)
+    assert late.sum() >= 1000
+
+    def loss(chance):
+        chance = np.clip(chance, 0.001, 0.999)
+        return -np.log(np.where(won[late], chance, 1 - chance)).mean()
+
+    assert loss(rows.p_home_win[late]) <= limit * loss(won[~late].mean())
+
+
 def test_bradley_terry_against_mm(spark):
     # Made-up round robin: every pair meets three times with mixed results, one tie.
     results = [

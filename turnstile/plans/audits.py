@@ -401,7 +401,7 @@ def snapshot_revisions_frame(cands: DataFrame) -> DataFrame:
     per = home.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("n_snapshots"),
         F.countDistinct(F.struct(*vals)).alias("n_distinct"),
-        F.max_by(payload, gb.candidate_order(latest=False)).alias("first"),
+        F.min_by(payload, gb.candidate_order(latest=False)).alias("first"),
         F.max_by(payload, gb.candidate_order(latest=True)).alias("last"),
     )
     return per.where((F.col("n_distinct") > 1) & F.col("game_id").isNotNull()).select(

@@ -7,6 +7,8 @@ follow it, so no test result leaks into a fit.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
@@ -28,6 +30,8 @@ PRIOR_GAMES = 20
 # Number of demand clusters of parks.
 VENUE_CLUSTERS = 4
 CLUSTER_SEED = 7
+# Rounds after which the clustering stops even if clusters still move; it settles in far fewer.
+CLUSTER_ROUNDS = 300
 
 
 def attendance_forecast_frame(games: DataFrame, venues: DataFrame, split=LATE_SEASON_FROM) -> DataFrame:
@@ -106,14 +110,17 @@ def venue_profiles(games: DataFrame, venues: DataFrame) -> DataFrame:
     ), cells
 
 
-def venue_clusters_frame(games: DataFrame, venues: DataFrame, k: int = VENUE_CLUSTERS) -> DataFrame:
+def venue_clusters_frame(games: DataFrame, venues: DataFrame, k: int = VENUE_CLUSTERS, rounds: int = CLUSTER_ROUNDS) -> DataFrame:
+    """Cluster of each park; warns if the clusters were still moving after ``rounds`` rounds."""
     prof, cells = venue_profiles(games, venues)
     stages = [
         VectorAssembler(inputCols=cells, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=CLUSTER_SEED),
+        KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=CLUSTER_SEED, maxIter=rounds),
     ]
     model = Pipeline(stages=stages).fit(prof)
+    if model.stages[-1].summary.numIter >= rounds:
+        warnings.warn(f"the clusters of parks were still moving after {rounds} rounds", stacklevel=2)
     return model.transform(prof).select(
         "venue_id", F.col("cluster").cast("int").alias("cluster"), "n_games", "avg_fill_rate"
     )
