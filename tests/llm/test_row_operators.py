@@ -154,10 +154,39 @@ def test_license_phrases_are_found_everywhere(spark, small):
         assert rows(found, "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels") == sorted(expected, key=repr)
 
 
-def test_license_notice_with_an_inserted_word_is_recognised(spark):
-    text = "permission is hereby granted free of any charge to any person obtaining a copy of this software"
-    found = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
-    assert found.labels == "mit" and found.base_labels == "" and 0.8 < found.score < 1
+def test_license_notices_with_edited_words(spark):
+    # Made-up notices, each with the labels it should get.
+    long_gpl = "under the terms of the GNU General Public License as published by the Free Software Foundation; either version {} of the License"
+    notices = [
+        ("permission is hereby granted free of any charge to any person obtaining a copy of this software", "mit"),
+        ("permission is hereby granted to any person of good will obtaining some copy of software", ""),
+        ("Licensed under the Apache License 2.0", "apache-2.0"),
+        ("Licensed under the Apache License, Version 1.1", ""),
+        ("the public license version 2.0", ""),
+        (long_gpl.format(3), "gpl,gpl-3.0"),
+        (long_gpl.format(2), "gpl,gpl-2.0"),
+        (long_gpl.format("two"), "gpl"),
+        ("GNU General Public License, either version 3", "gpl,gpl-3.0"),
+        ("GNU Lesser General Public License version 3", "gpl,lgpl"),
+        ("licensed under CC BY-SA 4.0", "cc-by,cc-by-sa-4.0"),
+        ("Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc-4.0"),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", ""),
+        ("a person of the public domain with or without a license of this software", ""),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
+    found = {row.doc_id: row for row in license_scan.scan_licenses(docs).collect()}
+    assert [(text, found[i].labels) for i, (text, _) in enumerate(notices)] == notices
+    assert found[0].base_labels == "" and found[0].score == 1 - 1 / 16 and found[1].score == 0 and found[6].score == 1
+
+
+def test_license_notices_in_a_very_long_text(spark):
+    """Time grows with the length of a text, and every one of many notices counts."""
+    text = "all rights reserved licensed under the apache license version 2 0 and " * 100_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = time.monotonic()
+    found = license_scan.scan_licenses(docs).first()
+    assert (found.n_words, found.n_base, found.last_word, found.labels) == (1_200_000, 100_000, 1_199_988, "apache-2.0,reserved")
+    assert time.monotonic() - start < 60
 
 
 def test_main_text_of_a_page(spark):
