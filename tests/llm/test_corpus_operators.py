@@ -64,7 +64,11 @@ def test_one_document_of_each_group_stays(spark):
     ids = sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect())
     bits = {i: plain_fingerprint(t) for i, t in odd_texts() if i is not None}
     assert ids == sorted(set(plain_components(bits).values()))
-    assert kept.where("doc_id IS NULL").count() == 2 and kept.columns == docs.columns
+    # The empty text without id goes, since documents with ids are empty too; the other one has no copy.
+    assert [r.text for r in kept.where("doc_id IS NULL").collect()] == [prose(3, 80)] and kept.columns == docs.columns
+    unnamed = docs.select(F.lit(None).cast("long").alias("doc_id"), "text")
+    groups = plain_components(dict(enumerate(plain_fingerprint(text) for _, text in odd_texts())))
+    assert simhash_dedup.drop_near_duplicates(unnamed).count() == len(set(groups.values()))
     assert simhash_dedup.drop_near_duplicates(no_documents(spark)).count() == 0
 
 
@@ -75,13 +79,16 @@ def test_benchmark_passages_are_found(spark):
     docs = [
         (1, prose(7, 200) + " " + items[1][1] + " " + prose(8, 200)), (2, edited), (3, prose(9, 300)), (4, None), (4, None), (5, ""),
         (6, " ".join(items[2][1].split()[:15]) + prose(10, 50)), (7, items[3][1].upper()), (7, items[3][1]),
+        (None, prose(11, 30) + " " + items[4][1]), (None, prose(12, 60)), (None, None),
     ]
     docs = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(*i, "x") for i in items], "item_id long, text string, doc_id string")
     found = {(r.doc_id, r.item_id): r.similarity for r in decontaminate.benchmark_matches(docs, items).collect()}
     assert set(found) == {(1, 1), (2, 0), (7, 3)}
     assert found[1, 1] == found[7, 3] == 1 and 0.8 <= found[2, 0] < 1
-    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [3, 4, 4, 5, 6]
+    left = decontaminate.drop_contaminated(docs, items).collect()
+    assert sorted(r.doc_id for r in left if r.doc_id) == [3, 4, 4, 5, 6]
+    assert {r.text for r in left if r.doc_id is None} == {prose(12, 60), None}
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == docs.count()
     assert decontaminate.benchmark_matches(docs.limit(0), items).count() == 0
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.naming import named_rows
 from turnstile.operators import join_small
 from turnstile.session import stage
 
@@ -118,6 +119,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns stay."""
-    found = stage(benchmark_matches(docs, items).select("doc_id").distinct(), "benchmark-leaks")
-    return join_small(docs, found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark item, those without an id too; all columns stay."""
+    named = named_rows(docs)
+    found = stage(benchmark_matches(named, items).select("doc_id").distinct(), "benchmark-leaks")
+    return join_small(named, found, "doc_id", "left_anti").select("row.*")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.arrow import map_batches, slices
 from turnstile.llm.components import component_of
+from turnstile.llm.naming import named_rows
 from turnstile.operators import join_small
 from turnstile.session import stage
 
@@ -130,13 +131,15 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one row of each group of linked documents, the one with the group's smallest id.
 
-    All columns stay.  Of several rows with that id one is kept, and rows
-    without an id are kept as they are, since they cannot be told apart.
+    All columns stay.  Of several rows with that id one is kept.  A row
+    without an id is compared like any other, and stays only if no document of
+    its group has one.
     """
-    groups = link_near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, radius)
+    named = named_rows(docs)
+    groups = link_near_duplicates(named, shingle_words, radius)
     found = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"), F.min("component_id").alias("head"))
     # Few rows are to go, so their ids are joined rather than those that stay; whole texts then need no shuffle.
     lost = stage(found.where("times > 1 OR doc_id <> head"), "duplicate-ids")
-    kept = join_small(docs, lost.select("doc_id"), "doc_id", "left_anti")
-    repeated = join_small(docs, lost.where("doc_id = head").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(repeated).select(*docs.columns)
+    kept = join_small(named, lost.select("doc_id"), "doc_id", "left_anti")
+    repeated = join_small(named, lost.where("doc_id = head").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select("row").unionByName(repeated.select("row")).select("row.*")
