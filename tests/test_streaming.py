@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,48 @@ def test_ingest_resumes_from_checkpoint(spark, small):
     assert _same(ingest.current_games(spark, root), builds.games_build(spark, landing, as_of=None).drop("id"))
 
 
+class StoredState:
+    """The state of one group of games between two batches."""
+
+    exists = False
+
+    def update(self, value: tuple) -> None:
+        self.get, self.exists = value, True
+
+
+def test_one_call_compares_many_games():
+    def batch(*rows):
+        facts = pd.DataFrame(rows, columns=["game_id", "o_fetch", "facts"])
+        return facts.assign(game_group=7, problems=0, o_file="a", o_row=0, o_comp=0)
+
+    def changes(*frames):
+        found = [f.itertuples(index=False, name=None) for f in ingest.keep_winners((7,), iter(frames), state)]
+        return sorted(row for rows in found for row in rows)
+
+    state = StoredState()
+    assert changes(batch((1, 50, "a"), (2, 50, "b")), batch((1, 40, "c"))) == [(1, 1, 40, "c"), (2, 1, 50, "b")]
+    assert changes(batch((1, 40, "c"), (2, 60, "late"))) == []
+    assert changes(batch((2, 30, "d"), (3, 70, "e"))) == [(2, -1, 50, "b"), (2, 1, 30, "d"), (3, 1, 70, "e")]
+
+
+def test_games_share_state_entries(spark, small, monkeypatch):
+    monkeypatch.setattr(ingest, "GAME_GROUPS", 3)
+    found = ingest.candidate_stream(Season(spark, small).schedule_events, Season(spark, small))
+    n_games, n_groups = found.agg(F.countDistinct("game_id"), F.countDistinct("game_group")).first()
+    assert n_games > n_groups == 3
+
+
+def test_broken_rows_stop_the_stream(spark, small):
+    landing = split_landing(small, 1)
+    # A hand-kept zone list without any zone, made up for the test.
+    zones = os.path.join(landing, "venue_zones.parquet")
+    empty = pq.read_table(zones).slice(0, 0)
+    os.chmod(zones, 0o644)
+    pq.write_table(empty, zones)
+    with pytest.raises(Exception, match="break the games build"):
+        ingest.ingest(spark, landing)
+
+
 def test_derived_streams_match_batch_despite_leftovers(spark, shuffled):
     season = Season(spark, shuffled, None)
     games = season.games

@@ -2,9 +2,11 @@
 
 The stream reads landed snapshots with a declared schema, keeps settled
 competitions of rostered schedules, resolves venue and zone against static
-lookups (broadcast behind a size check) and keeps one state entry per game:
-the home-side candidate that wins so far, by the order of the games build.  A
-better candidate retracts the stored row and inserts the new one.
+lookups (broadcast behind a size check) and remembers for every game the
+home-side candidate that wins so far, by the order of the games build.  A
+better candidate retracts the stored row and inserts the new one.  Games are
+dealt over a fixed number of groups with one state entry each, so that one
+Python call compares many games at once and the state stays compressed.
 
 The changes are appended by Spark's file sink, whose log names the files of
 finished batches only.  Whoever reads them, as a table or as a stream, sees
@@ -14,6 +16,7 @@ rules of the games build fails its task, so its batch is never stored.
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Iterator
 
@@ -37,7 +40,11 @@ GAME_FACTS = (
     "neutral_site boolean, team_id bigint, team_abbr string, score int, opponent_team_id bigint, "
     "opponent_team_abbr string, opponent_score int"
 )
-STATE_SCHEMA = "o_fetch bigint, o_file string, o_row bigint, o_comp int, facts string"
+CANDIDATE_ORDER = ["o_fetch", "o_file", "o_row", "o_comp"]
+# Groups that games are dealt over by a hash of their id.
+GAME_GROUPS = 4096
+# The winning candidates of one group of games, as the bytes of a Parquet file.
+STATE_SCHEMA = "winners binary"
 CHANGE_SCHEMA = "game_id bigint, sign int, fetched_us bigint, facts string"
 
 # Games table columns carried by the changelog (the stored table without id).
@@ -64,38 +71,45 @@ def schedule_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     )
 
 
-def keep_winner(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function of one game: emits -old and +new when a candidate beats the stored one."""
+def first_candidates(candidates: pd.DataFrame) -> pd.DataFrame:
+    """Each game's first row in candidate order; of equal ones the upper row stays."""
+    return candidates.sort_values(["game_id", *CANDIDATE_ORDER], kind="stable").drop_duplicates("game_id")
+
+
+def keep_winners(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State function of one group of games: emits -old and +new for every game whose stored candidate is beaten."""
+    stored = [pd.read_parquet(io.BytesIO(state.get[0])).assign(new=False)] if state.exists else []
     found = []
     for frame in frames:
         if frame["problems"].any():
-            raise DataCheckError(f"settled schedule rows of game {key[0]} break the games build")
-        home = frame[frame["home"]]
-        found += zip(home["o_fetch"], home["o_file"], home["o_row"], home["o_comp"], home["facts"], strict=True)
-    old = state.get if state.exists else None
-    if not found or (old and min(found)[:4] >= old[:4]):
+            broken = sorted(set(frame.loc[frame["problems"] > 0, "game_id"]))[:5]
+            raise DataCheckError(f"settled schedule rows of games {broken} break the games build")
+        found.append(first_candidates(frame[["game_id", *CANDIDATE_ORDER, "facts"]]).assign(new=True))
+    best = first_candidates(pd.concat(stored + found, ignore_index=True))
+    won = best[best["new"]]
+    if won.empty:
         return
-    new = min(found)
-    state.update(new)
-    changes = [(key[0], 1, new[0], new[4])] + ([(key[0], -1, old[0], old[4])] if old else [])
-    yield pd.DataFrame(changes, columns=["game_id", "sign", "fetched_us", "facts"])
+    state.update((best.drop(columns="new").to_parquet(index=False, compression="zstd"),))
+    beaten = [old[old["game_id"].isin(won["game_id"])].assign(sign=-1) for old in stored]
+    changes = pd.concat([won.assign(sign=1), *beaten]).rename(columns={"o_fetch": "fetched_us"})
+    yield changes[["game_id", "sign", "fetched_us", "facts"]]
 
 
 def candidate_stream(stream: DataFrame, season: Season) -> DataFrame:
-    """Settled rostered candidates of the stream: game, order key, facts, side and number of problems."""
+    """Settled rostered candidates that can win or break a rule: game and its group, order key, facts, number of problems."""
     settled = gb.settled_snapshots(stream, season.team_abbrs, None)
     resolved = gb.with_venue_and_zone(gb.candidates(settled), season.name_lookup, season.zone_lookup)
     problems = sum(
         F.col(p).cast("int") for p in gb.SHAPE_PROBLEMS
     ) + F.col("venue_id").isNull().cast("int") + (F.col("venue_id").isNotNull() & ~F.col("zone_ok")).cast("int")
     known = resolved.withColumns({"game_us": F.unix_micros("game_dt"), "notes": join_notes(F.col("headlines"))})
-    return known.select(
+    return known.withColumn("problems", problems).where("game_id IS NOT NULL AND (home OR problems > 0)").select(
+        F.pmod(F.xxhash64("game_id"), F.lit(GAME_GROUPS)).alias("game_group"),
         "game_id",
-        "home",
-        problems.alias("problems"),
+        "problems",
         gb.candidate_order().alias("order"),
         F.to_json(F.struct(*[part.split()[0] for part in GAME_FACTS.split(", ")])).alias("facts"),
-    ).select("game_id", "home", "problems", "order.*", "facts").where("game_id IS NOT NULL")
+    ).select("game_group", "game_id", "problems", "order.*", "facts")
 
 
 def changelog_rows(changes: DataFrame) -> DataFrame:
@@ -120,8 +134,8 @@ def ingest(
     """
     root = (root or new_scratch_path(spark, "stream")).rstrip("/")
     found = candidate_stream(schedule_stream(spark, landing, max_files_per_trigger), Season(spark, landing, None))
-    changes = found.groupBy("game_id").applyInPandasWithState(
-        keep_winner, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    changes = found.groupBy("game_group").applyInPandasWithState(
+        keep_winners, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     run_to_end(changelog_rows(changes).writeStream.format("parquet").option("path", f"{root}/changes"), f"{root}/_checkpoints/ingest")
     return root
