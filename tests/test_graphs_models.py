@@ -68,6 +68,19 @@ def test_distinct_estimate_close(spark, small):
     assert ((merged.approx_games - merged.n).abs() <= 0.05 * merged.n + 1).mean() >= 0.95
 
 
+def test_distinct_counts_need_little_memory_for_names_with_few_games(spark):
+    landed = spark.range(6000).selectExpr(
+        "named_struct('id', if(id % 3 = 0, null, string(id)), 'competitions',"
+        " array(named_struct('venue', named_struct('fullName', if(id < 3000, 'park ' || string(id div 6), null))))) AS event"
+    )
+    counted = estimates.approx_distinct_games_per_venue_frame(landed)
+    # A fixed set of registers for each name would take 13 kB, however few its games are.
+    assert "approx_count_distinct" not in counted._jdf.queryExecution().executedPlan().toString()
+    rows = {row.venue_name: (row.n_rows, row.approx_games) for row in counted.collect()}
+    assert len(rows) == 501 and rows["park 7"] == (6, 4)
+    assert rows[None][0] == 3000 and abs(rows[None][1] - 2000) <= 100
+
+
 def test_sample_is_plausible(spark, small):
     games = Season(spark, small).games
     sample = estimates.sampled_venue_mean_attendance_frame(games).toPandas()

@@ -2,8 +2,9 @@
 
 Exact per-park quantiles and distinct counts need every value of a group in
 one place; sketches bound the memory per group instead: ``percentile_approx``
-(a mergeable quantile summary) and ``approx_count_distinct`` (HyperLogLog++),
-both with map-side partial aggregation.
+(a mergeable quantile summary) and ``hll_sketch_agg`` (a HyperLogLog that
+lists its values until they outgrow it, so that the many names with few games
+take little memory), both with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from turnstile.plans.season import Season
 
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
-# Target relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2 ** DISTINCT_LOG_REGISTERS registers: a relative standard deviation below 0.01.
+DISTINCT_LOG_REGISTERS = 14
 # Share of games drawn by the sampled estimate, and its fixed seed.
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 20260915
@@ -45,7 +46,7 @@ def approx_distinct_games_per_venue_frame(schedule_events: DataFrame) -> DataFra
     comps = schedule_events.select(F.col("event.id").alias("event_id"), F.explode("event.competitions").alias("c"))
     return comps.groupBy(F.col("c.venue.fullName").alias("venue_name")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("event_id", DISTINCT_RSD).alias("approx_games"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("event_id", DISTINCT_LOG_REGISTERS)).alias("approx_games"),
     )
 
 
