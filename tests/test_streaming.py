@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import io
 import os
 import shutil
 import tempfile
@@ -88,6 +89,15 @@ def test_one_call_compares_many_games():
     assert changes(batch((2, 30, "d"), (3, 70, "e"))) == [(2, -1, 50, "b"), (2, 1, 30, "d"), (3, 1, 70, "e")]
 
 
+def test_state_spends_no_dictionary_on_distinct_facts():
+    state = StoredState()
+    batch = pd.DataFrame({"game_id": range(50), "o_fetch": 1, "o_file": "a", "o_row": 0, "o_comp": 0, "facts": map(str, range(50)), "problems": 0})
+    assert sum(map(len, ingest.keep_winners((7,), iter([batch]), state))) == 50
+    group = pq.ParquetFile(io.BytesIO(state.get[0])).metadata.row_group(0)
+    packed = {group.column(i).path_in_schema for i in range(group.num_columns) if group.column(i).has_dictionary_page}
+    assert packed == {"o_file"}
+
+
 def test_games_share_state_entries(spark, small, monkeypatch):
     monkeypatch.setattr(ingest, "GAME_GROUPS", 3)
     found = ingest.candidate_stream(Season(spark, small).schedule_events, Season(spark, small))

@@ -20,7 +20,11 @@ import io
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -71,28 +75,40 @@ def schedule_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     )
 
 
-def first_candidates(candidates: pd.DataFrame) -> pd.DataFrame:
-    """Each game's first row in candidate order; of equal ones the upper row stays."""
-    return candidates.sort_values(["game_id", *CANDIDATE_ORDER], kind="stable").drop_duplicates("game_id")
+def first_candidates(candidates: pa.Table) -> pa.Table:
+    """Each game's first row in candidate order; of equal ones a stored row stays."""
+    ordered = candidates.sort_by([(name, "ascending") for name in ("game_id", *CANDIDATE_ORDER, "new")])
+    games = ordered["game_id"].to_numpy()
+    return ordered.filter(pa.array(np.append(True, games[1:] != games[:-1])))
+
+
+def marked(candidates: pa.Table, new: int) -> pa.Table:
+    """The candidates with the columns that are compared and kept, and whether they are ``new``."""
+    kept = candidates.select(["game_id", *CANDIDATE_ORDER, "facts"])
+    return kept.append_column("new", pa.array(np.full(len(kept), new, "int8")))
 
 
 def keep_winners(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """State function of one group of games: emits -old and +new for every game whose stored candidate is beaten."""
-    stored = [pd.read_parquet(io.BytesIO(state.get[0])).assign(new=False)] if state.exists else []
+    stored = [marked(pq.read_table(io.BytesIO(state.get[0])), 0)] if state.exists else []
     found = []
     for frame in frames:
         if frame["problems"].any():
             broken = sorted(set(frame.loc[frame["problems"] > 0, "game_id"]))[:5]
             raise DataCheckError(f"settled schedule rows of games {broken} break the games build")
-        found.append(first_candidates(frame[["game_id", *CANDIDATE_ORDER, "facts"]]).assign(new=True))
-    best = first_candidates(pd.concat(stored + found, ignore_index=True))
-    won = best[best["new"]]
-    if won.empty:
+        found.append(marked(pa.table({name: pa.array(frame[name]) for name in ["game_id", *CANDIDATE_ORDER, "facts"]}), 1))
+    best = first_candidates(pa.concat_tables(stored + found, promote_options="permissive"))
+    won = best.filter(pc.equal(best["new"], 1))
+    if not len(won):
         return
-    state.update((best.drop(columns="new").to_parquet(index=False, compression="zstd"),))
-    beaten = [old[old["game_id"].isin(won["game_id"])].assign(sign=-1) for old in stored]
-    changes = pd.concat([won.assign(sign=1), *beaten]).rename(columns={"o_fetch": "fetched_us"})
-    yield changes[["game_id", "sign", "fetched_us", "facts"]]
+    packed = io.BytesIO()
+    pq.write_table(best.drop_columns("new"), packed, compression="zstd", use_dictionary=["o_file"], write_statistics=False)
+    state.update((packed.getvalue(),))
+    changes = [(1, won)] + [(-1, old.filter(pc.is_in(old["game_id"], won["game_id"].combine_chunks()))) for old in stored]
+    for sign, rows in changes:
+        told = pd.DataFrame({"game_id": rows["game_id"].to_numpy(), "sign": sign, "fetched_us": rows["o_fetch"].to_numpy(), "facts": rows["facts"].to_pandas()})
+        if len(told):
+            yield told
 
 
 def candidate_stream(stream: DataFrame, season: Season) -> DataFrame:
