@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from turnstile import schemas
 from turnstile.plans import builds, store
 from turnstile.sources import files
 
@@ -84,3 +87,16 @@ def test_leftovers_of_stopped_writes_are_ignored(spark, small):
     assert _same(target.read("games"), games)
     store.reload_tables(spark, small, root)
     assert _same(target.read("games"), games)
+
+
+def test_first_load_numbers_only_batches_with_gaps(spark, tmp_path, monkeypatch):
+    rows = spark.range(1, 6).select("id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.GAMES if f.name != "id"])
+    numbered = []
+    assign = store.assign_ids
+    monkeypatch.setattr(store, "assign_ids", lambda df, *order: numbered.append(1) or assign(df, *order))
+    for name, batch, calls in (("whole", rows, 0), ("gaps", rows.where("id != 2"), 1)):
+        target = store.Store(spark, str(tmp_path / name))
+        n = batch.count()
+        assert store.insert_or_ignore(target, "games", batch) == (n, n)
+        assert sorted(r.id for r in target.read("games").collect()) == list(range(1, n + 1))
+        assert len(numbered) == calls

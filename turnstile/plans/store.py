@@ -96,6 +96,13 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return cond
 
 
+def numbered_from_one(batch: DataFrame) -> bool:
+    """Whether the ids of ``batch`` are 1, 2, ... without a gap, as the builds assign them."""
+    ids = batch.agg(F.count("id"), F.count(F.lit(1)), F.min("id"), F.max("id"), F.sum("id")).first()
+    n = ids[1]
+    return n == 0 or tuple(ids) == (n, n, 1, n, n * (n + 1) // 2)
+
+
 def insert_or_ignore(store: Store, table: str, batch: DataFrame) -> tuple[int, int]:
     """Append batch rows whose key is not stored; returns (rows_added, rows_total).
 
@@ -115,7 +122,10 @@ def insert_or_ignore(store: Store, table: str, batch: DataFrame) -> tuple[int, i
         agg = stored.agg(F.max("id"), F.count(F.lit(1))).first()
         start = int(agg[0] or 0)
         stored_count = int(agg[1])
-    numbered = assign_ids(new.withColumnRenamed("id", "batch_id"), ["batch_id"], start).drop("batch_id")
+    if stored is None and numbered_from_one(batch):
+        numbered = batch
+    else:
+        numbered = assign_ids(new.withColumnRenamed("id", "batch_id"), ["batch_id"], start).drop("batch_id")
     added = numbered.count()
     if added or stored is None:
         store.write(table, numbered, gen)
