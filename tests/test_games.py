@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -11,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from turnstile import schemas
 from turnstile.operators import DataCheckError
 from turnstile.plans import games
+from turnstile.session import stage
 
 UTC = dt.timezone.utc
 
@@ -173,3 +175,18 @@ def test_no_settled_games_gives_empty_table_with_schema(spark, lookups):
     out = games.games_build(snapshots(spark, []), abbrs, names, zones)
     assert out.count() == 0
     assert out.columns == schemas.GAMES.fieldNames()
+
+
+def test_faultless_away_candidates_are_not_folded(spark, lookups):
+    late = at("2023-04-03T12:00")
+    rows = [("HOM", late, played(1, 3, 2)), ("AWY", late, played(1, 3, 2)), ("AWY", late, played(2, 5, 4))]
+    folded = games.fold_settled(snapshots(spark, rows), *lookups)
+    assert [row.game_id for row in folded.collect()] == [1]
+    with pytest.raises(DataCheckError):
+        build(spark, [*rows, ("AWY", late, played(3, 5, 4, venue="Nowhere"))], lookups)
+
+
+def test_staged_tables_are_packed_tightly(spark):
+    files = stage(spark.range(10), "packed").inputFiles()
+    packed = {pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0).column(0).compression for file in files}
+    assert packed == {"ZSTD"}
