@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from turnstile.streaming.sinks import read_batches, write_batch
+from turnstile.streaming.sinks import read_batches, read_latest, write_batch
 
 
 def test_stopped_batch_is_written_again(spark, tmp_path):
@@ -21,3 +21,13 @@ def test_stopped_batch_is_written_again(spark, tmp_path):
 
 def test_nothing_written_reads_as_empty(spark, tmp_path):
     assert read_batches(spark, str(tmp_path / "none"), "id long").count() == 0
+
+
+def test_a_single_batch_is_read_without_looking_for_later_values(spark, tmp_path):
+    out, schema = str(tmp_path / "totals"), "k long, total long"
+    write_batch(spark.createDataFrame([(1, 5), (None, 6)], schema), out, 0)
+    first = read_latest(spark, out, schema, ["k"])
+    assert {tuple(row) for row in first.collect()} == {(1, 5), (None, 6)}
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    write_batch(spark.createDataFrame([(1, 7)], schema), out, 1)
+    assert {tuple(row) for row in read_latest(spark, out, schema, ["k"]).collect()} == {(1, 7), (None, 6)}

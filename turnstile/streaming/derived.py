@@ -20,7 +20,7 @@ from turnstile.plans.season import Season
 from turnstile.plans.reports import sides
 from turnstile.session import new_scratch_path
 from turnstile.streaming.ingest import CHANGELOG_SCHEMA, ingest, schedule_stream
-from turnstile.streaming.sinks import latest_per_key, read_batches, run_to_end, write_batch
+from turnstile.streaming.sinks import read_batches, read_latest, run_to_end, write_batch
 
 
 def changelog_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +66,7 @@ def stream_venue_day_attendance(spark: SparkSession, landing: str, root: str | N
     """Running crowd totals per park and local day as games stream in."""
     root = _ingested(spark, landing, root)
     out = _run_update(venue_day_totals(changelog_stream(spark, root)), root, "venue_day_attendance")
-    rows = latest_per_key(read_batches(spark, out, VENUE_DAY_SCHEMA), ["venue_id", "local_date"])
+    rows = read_latest(spark, out, VENUE_DAY_SCHEMA, ["venue_id", "local_date"])
     return rows.where(F.col("n_games") > 0)
 
 
@@ -87,7 +87,7 @@ def stream_new_results_per_day(spark: SparkSession, landing: str, root: str | No
     """Per UTC day, the games whose result first appeared in a schedule fetched that day."""
     root = _ingested(spark, landing, root)
     out = _run_update(new_results_per_day(changelog_stream(spark, root)), root, "new_results_per_day")
-    rows = latest_per_key(read_batches(spark, out, RESULTS_PER_DAY_SCHEMA), ["day"])
+    rows = read_latest(spark, out, RESULTS_PER_DAY_SCHEMA, ["day"])
     return rows.where(F.col("n_games") > 0)
 
 
@@ -114,7 +114,7 @@ def stream_team_standings(spark: SparkSession, landing: str, root: str | None =
     root = _ingested(spark, landing, root)
     stream = standings_parts(changelog_stream(spark, root))
     out = _run_update(stream, root, "team_standings")
-    parts = latest_per_key(read_batches(spark, out, STANDINGS_PARTS_SCHEMA), ["team_id"])
+    parts = read_latest(spark, out, STANDINGS_PARTS_SCHEMA, ["team_id"])
     gp = F.col("wins") + F.col("losses") + F.col("ties")
     teams = Season(spark, landing, None).teams.select("team_id", "abbr")
     named = join_small(parts.where(gp > 0), teams, "team_id", "left")
@@ -230,7 +230,7 @@ def stream_snapshot_dedup(spark: SparkSession, landing: str, root: str | None =
     root = (root or new_scratch_path(spark, "stream")).rstrip("/")
     stream = schedule_stream(spark, landing).drop("landing_pos")
     out = _run_update(snapshot_copies(stream), root, "snapshot_dedup")
-    rows = latest_per_key(read_batches(spark, out, DEDUP_SCHEMA), ["row_hash", "schedule_abbr", "fetched_at", "game_id"])
+    rows = read_latest(spark, out, DEDUP_SCHEMA, ["row_hash", "schedule_abbr", "fetched_at", "game_id"])
     return rows.select("schedule_abbr", "fetched_at", "game_id", "n_copies")
 
 

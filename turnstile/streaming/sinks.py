@@ -37,6 +37,17 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")
 
 
+def read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current value of every key of a running aggregate whose batches were written to ``path``.
+
+    A batch holds a key once, so a single batch is read as it is.
+    """
+    rows = read_batches(spark, path, schema)
+    if len(complete_folders(spark, f"{path}/batch_id=*/attempt=*")) == 1:
+        return rows.drop("batch_id")
+    return latest_per_key(rows, keys)
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Run a stream over everything available now, then stop; progress is kept in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
