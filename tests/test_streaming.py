@@ -143,3 +143,11 @@ def test_snapshot_dedup_counts_every_copy(spark, small):
     raw = spark.read.parquet(f"{small}/schedule_events.parquet")
     assert out.count() == raw.distinct().count()
     assert out.agg(F.sum("n_copies")).first()[0] == raw.count()
+
+
+def test_streams_number_no_teams(spark, small, monkeypatch, tmp_path):
+    def numbered(season):
+        raise AssertionError("numbered although no id is shown")
+
+    monkeypatch.setattr(Season, "teams", property(numbered))
+    assert derived.stream_team_standings(spark, small, str(tmp_path)).count() > 0

@@ -116,7 +116,7 @@ def stream_team_standings(spark: SparkSession, landing: str, root: str | None =
     out = _run_update(stream, root, "team_standings")
     parts = read_latest(spark, out, STANDINGS_PARTS_SCHEMA, ["team_id"])
     gp = F.col("wins") + F.col("losses") + F.col("ties")
-    teams = Season(spark, landing, None).teams.select("team_id", "abbr")
+    teams = Season(spark, landing, None).unnumbered_teams.select("team_id", "abbr")
     named = join_small(parts.where(gp > 0), teams, "team_id", "left")
     return named.select(
         "team_id",
