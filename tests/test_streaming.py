@@ -145,9 +145,11 @@ def test_snapshot_dedup_counts_every_copy(spark, small):
     assert out.agg(F.sum("n_copies")).first()[0] == raw.count()
 
 
-def test_streams_number_no_teams(spark, small, monkeypatch, tmp_path):
+def test_streams_number_no_teams_or_venues(spark, small, monkeypatch, tmp_path):
     def numbered(season):
         raise AssertionError("numbered although no id is shown")
 
-    monkeypatch.setattr(Season, "teams", property(numbered))
-    assert derived.stream_team_standings(spark, small, str(tmp_path)).count() > 0
+    for table in ("teams", "venues"):
+        monkeypatch.setattr(Season, table, property(numbered))
+    for run in (derived.stream_team_standings, derived.stream_promotion_matches):
+        assert run(spark, small, str(tmp_path)).count() > 0

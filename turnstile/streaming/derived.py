@@ -201,7 +201,7 @@ def stream_promotion_matches(spark: SparkSession, landing: str, root: str | None
     """Promotions matched to their games as results stream in."""
     root = _ingested(spark, landing, root)
     season = Season(spark, landing, None)
-    stream = promotion_matches(changelog_stream(spark, root), season.promotions, season.venues)
+    stream = promotion_matches(changelog_stream(spark, root), season.promotions, season.unnumbered_venues)
     out = _run_append(stream, root, "promotion_matches")
     rows = read_batches(spark, out, PROMOTION_MATCH_SCHEMA).drop("batch_id")
     keep = [c for c in rows.columns if c != "sign"]
