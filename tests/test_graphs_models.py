@@ -178,3 +178,21 @@ def test_bradley_terry_without_maximum_gives_null(spark):
     ).withColumn("canceled", F.lit(False))
     got = {r.team_id: r.strength for r in graphs.bradley_terry_frame(games).collect()}
     assert got == {5: None, 6: None, 9: None}
+
+
+def test_bradley_terry_fit_has_one_coefficient_a_team_and_few_blocks(spark, monkeypatch):
+    """Each round adds up a gradient as long as the coefficients for every block."""
+    from pyspark.ml.classification import LogisticRegression
+
+    fit, models_made = LogisticRegression.fit, []
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: models_made.append(fit(self, rows)) or models_made[-1])
+    # Made-up results: 1 and 2 split two games, 2 and 3 tie, and 4 is listed as its own opponent.
+    rows = [(1, 2, 3, 1), (2, 1, 2, 0), (2, 3, 1, 1), (4, 4, 2, 1)]
+    games = spark.createDataFrame(rows, "team_id long, opponent_team_id long, score int, opponent_score int").withColumn(
+        "canceled", F.lit(False)
+    )
+    got = {r.team_id: r.strength for r in graphs.bradley_terry_frame(games).collect()}
+    assert got == pytest.approx({1: 1, 2: 1, 3: 1, 4: 1})
+    assert models_made[0].numFeatures == 4 and models_made[0].getMaxBlockSizeInMB() >= 64
+    alone = {r.team_id: r.strength for r in graphs.bradley_terry_frame(games.where("team_id = 4")).collect()}
+    assert alone == {4: 1}

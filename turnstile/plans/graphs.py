@@ -10,9 +10,13 @@ cut the lineage, and convergence is checked on the staged values.
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from turnstile.operators import assign_ids
 from turnstile.plans.reports import played
 from turnstile.plans.season import Season
 from turnstile.session import stage
@@ -22,6 +26,8 @@ DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-10
 PAGERANK_MAX_ROUNDS = 500
 FIT_MAX_ROUNDS = 1000
+FIT_BLOCK_MB = 64.0
+FIT_ROWS = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType()), StructField("weight", DoubleType())])
 # Rounds chained in one plan between staged writes and convergence checks.
 ROUNDS_PER_CHECK = 10
 
@@ -196,33 +202,35 @@ def bradley_terry_frame(games: DataFrame) -> DataFrame:
 def fit_logistic(pairs: DataFrame) -> DataFrame:
     """Log-strengths ``beta`` per ``team`` maximising the Bradley-Terry likelihood.
 
-    Each ordered pair (i, j) gives a row with label 1 weighted by i's credit
-    against j and a row with label 0 weighted by the rest; the logit is
-    a_i + b_j with one-hot blocks for i and j.  Both orientations of every
-    meeting are present, so the likelihood is symmetric under
-    (a, b) -> (-b, -a) and its maximum has b = -a up to a shift: the
-    Bradley-Terry maximum with beta = (a - b) / 2.  Fitted by L-BFGS without
-    regularisation or intercept.
+    Each pair of teams that met gives a row with label 1 weighted by the first
+    one's credit and a row with label 0 weighted by the rest; with 1 at the
+    first team and -1 at the second, the logit is the difference of their
+    log-strengths.  Fitted by L-BFGS without regularisation or intercept.
+
+    Every round adds up one gradient, as long as there are teams, for each
+    block of rows.  Blocks are therefore large, so that a round takes time in
+    proportion to pairs and teams, not to their product.
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
-    rows = pairs.select("i", "j", F.lit(1.0).alias("label"), F.col("w").alias("weight")).unionByName(
-        pairs.select("i", "j", F.lit(0.0).alias("label"), (F.col("n") - F.col("w")).alias("weight"))
-    ).where(F.col("weight") > 0)
-    teams = pairs.select(F.col("i").alias("team")).distinct()
-    indexer = StringIndexer(inputCol="team_s", outputCol="ix", stringOrderType="alphabetAsc").fit(
-        teams.withColumn("team_s", F.col("team").cast("string"))
-    )
-    labels = indexer.labels
-    n = len(labels)
-    index = teams.withColumn("team_s", F.col("team").cast("string"))
-    index = indexer.transform(index).select("team", F.col("ix").cast("int").alias("ix"))
-    coded = rows.join(index.select(F.col("team").alias("i"), F.col("ix").alias("ix_i")), "i").join(
+
+    index = assign_ids(pairs.select(F.col("i").alias("team")).distinct(), ["team"], start=-1, id_col="ix")
+    index = index.withColumn("ix", F.col("ix").cast("int"))
+    n = index.count()
+    met = pairs.where("i < j").join(index.select(F.col("team").alias("i"), F.col("ix").alias("ix_i")), "i").join(
         index.select(F.col("team").alias("j"), F.col("ix").alias("ix_j")), "j"
     )
-    enc = OneHotEncoder(inputCols=["ix_i", "ix_j"], outputCols=["oh_i", "oh_j"], dropLast=False).fit(coded)
-    data = VectorAssembler(inputCols=["oh_i", "oh_j"], outputCol="features").transform(enc.transform(coded))
+    # Ids rise with the teams, so the indices of a sparse vector are in order.
+    features = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(n).alias("size"),
+        F.array("ix_i", "ix_j").alias("indices"),
+        F.array(F.lit(1.0), F.lit(-1.0)).alias("values"),
+    ).alias("features")
+    won = met.select(features, F.lit(1.0).alias("label"), F.col("w").alias("weight"))
+    lost = met.select(features, F.lit(0.0).alias("label"), (F.col("n") - F.col("w")).alias("weight"))
+    rows = stage(won.unionByName(lost).where("weight > 0"), "bt-rows", FIT_ROWS)
+    if rows.isEmpty():
+        return index.select("team", F.lit(0.0).alias("beta"))
     model = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -232,15 +240,12 @@ def fit_logistic(pairs: DataFrame) -> DataFrame:
         standardization=False,
         maxIter=FIT_MAX_ROUNDS,
         tol=1e-12,
-    ).fit(data)
+        maxBlockSizeInMB=FIT_BLOCK_MB,
+    ).fit(rows)
     if model.summary.totalIterations >= FIT_MAX_ROUNDS:
         raise RuntimeError(f"team strengths did not converge in {FIT_MAX_ROUNDS} rounds")
-    coef = model.coefficients.toArray()
-    spark = pairs.sparkSession
-    betas = spark.createDataFrame(
-        [(int(labels[k]), float((coef[k] - coef[n + k]) / 2.0)) for k in range(n)], "team long, beta double"
-    )
-    return betas
+    betas = pa.table({"ix": pa.array(range(n), pa.int32()), "beta": model.coefficients.toArray()})
+    return index.join(pairs.sparkSession.createDataFrame(betas), "ix").select("team", "beta")
 
 
 def bradley_terry_strength(spark: SparkSession, landing: str, as_of=None) -> DataFrame:
