@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from turnstile import schemas
-from turnstile.plans import builds, store
+from turnstile.plans import builds, games, store
 from turnstile.sources import files
 
 
@@ -100,3 +100,13 @@ def test_first_load_numbers_only_batches_with_gaps(spark, tmp_path, monkeypatch)
         assert store.insert_or_ignore(target, "games", batch) == (n, n)
         assert sorted(r.id for r in target.read("games").collect()) == list(range(1, n + 1))
         assert len(numbered) == calls
+
+
+def test_later_loads_number_new_games_only(spark, small, tmp_path, monkeypatch):
+    numbered = []
+    assign = games.assign_ids
+    monkeypatch.setattr(games, "assign_ids", lambda *given: numbered.append(1) or assign(*given))
+    for _ in range(2):
+        store.tables_load(spark, small, str(tmp_path / "store"))
+    # The first load takes the ids of the build, and the second one finds every game stored.
+    assert len(numbered) == 1

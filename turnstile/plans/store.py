@@ -161,7 +161,7 @@ def load_tables(
     builders = {
         "teams": lambda: season.teams,
         "venues": lambda: season.venues,
-        "games": lambda: season.games,
+        "games": lambda: season.games if reload or target.generation("games") == 0 else season.ordered_games,
         "promotions": lambda: season.promotions,
         "revenue": lambda: season.revenue,
     }
